@@ -19,7 +19,6 @@ COMMAND_STOP_WORDS = ("...", "done.", "to")
 # no-break space) plus the information separators U+001C..U+001F.
 TOKEN_SEPARATORS = r"(?U)[\s\x1c-\x1f]+"
 
-ASCII_DIGITS = "0123456789"
 
 
 def _c(col) -> Column:
@@ -39,7 +38,7 @@ def event_text(*fields) -> Column:
 
 def strip_digits(col) -> Column:
     """Delete the ASCII digits 0-9; signs, points and non-ASCII digits stay."""
-    return F.translate(_c(col), ASCII_DIGITS, "")
+    return F.regexp_replace(_c(col), "[0-9]+", "")
 
 
 def command_tokens(col="logtext") -> Column:
@@ -56,15 +55,29 @@ def extract_command(tokens: Column) -> Column:
     return F.when(~nxt.isin(*COMMAND_STOP_WORDS), nxt)
 
 
+# The only non-ASCII characters whose lower case contains a letter a-z: LATIN
+# CAPITAL LETTER I WITH DOT ABOVE (lower case "i" + combining dot) and KELVIN SIGN ("k").
+LOWER_TO_ASCII = ("\u0130", "\u212a")
+
+
 def word_tokens(event: Column) -> Column:
     """Number-free lower-case word tokens of an event string.
 
     Digits are deleted, a break is put between a lower-case ASCII letter and a
     following upper-case one (``issalignERR`` -> ``issalign ERR``), the text is
     lower-cased and every maximal run of ``a-z`` is a token.
+
+    For text without the characters of ``LOWER_TO_ASCII`` the same tokens are the
+    matches of ``[A-Z]+[a-z]*|[a-z]+`` in the digit-free text, each lower-cased:
+    one regular-expression pass instead of three, and no lower-casing of the
+    whole string. Text with those characters takes the literal three steps.
     """
-    split_case = F.regexp_replace(strip_digits(event), r"([a-z])([A-Z])", "$1 $2")
-    return F.regexp_extract_all(F.lower(split_case), F.lit("([a-z]+)"), 1)
+    text = strip_digits(event)
+    fast = F.transform(F.regexp_extract_all(text, F.lit("([A-Z]+[a-z]*|[a-z]+)"), 1), F.lower)
+    split_case = F.regexp_replace(text, r"([a-z])([A-Z])", "$1 $2")
+    literal = F.regexp_extract_all(F.lower(split_case), F.lit("([a-z]+)"), 1)
+    exotic = text.contains(LOWER_TO_ASCII[0]) | text.contains(LOWER_TO_ASCII[1])
+    return F.when(exotic, literal).otherwise(fast)
 
 
 def mentions_timeout(col="logtext") -> Column:
