@@ -58,7 +58,9 @@ def search_logs(lines: DataFrame, pattern: str = "command", regex: bool = False)
     """Lines whose text contains ``pattern`` (literal, case-sensitive; Java regex when
     ``regex``). Null text never matches. A literal search reaches the Parquet scan."""
     cond = F.col("logtext").rlike(pattern) if regex else F.col("logtext").contains(pattern)
-    return lines.where(F.coalesce(cond, F.lit(False)))
+    # A null condition already drops the row; wrapping it in coalesce would stop the
+    # filter from reaching the scan.
+    return lines.where(cond)
 
 
 def select_traces(lines: DataFrame, choices: list[tuple[str, str, int]]) -> DataFrame:

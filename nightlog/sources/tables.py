@@ -55,7 +55,9 @@ _CASTABLE = {
     T.IntegerType: (T.IntegerType, T.ShortType, T.ByteType),
     T.DoubleType: (T.DoubleType, T.FloatType, T.LongType, T.IntegerType, T.DecimalType),
     T.BooleanType: (T.BooleanType,),
-    T.StringType: (T.StringType, T.NullType),
+    # An all-null column written by Arrow reads back as int; numbers and flags cast to text.
+    T.StringType: (T.StringType, T.NullType, T.IntegerType, T.LongType, T.ShortType, T.ByteType,
+                   T.DoubleType, T.FloatType, T.BooleanType),
     T.TimestampNTZType: (T.TimestampNTZType, T.TimestampType, T.DateType),
 }
 
