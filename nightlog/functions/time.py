@@ -13,3 +13,9 @@ def _c(col) -> Column:
 def seconds_between(start, end) -> Column:
     """``end - start`` in seconds, exact to the microsecond; null if either is null."""
     return F.timestamp_diff("MICROSECOND", _c(start), _c(end)) / F.lit(1_000_000.0)
+
+
+def epoch_seconds(col) -> Column:
+    """Whole seconds since 1970-01-01 00:00 of a zone-less timestamp (no zone shift)."""
+    origin = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("SECOND", origin, _c(col))

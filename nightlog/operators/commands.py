@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightlog.functions.time import seconds_between
+from nightlog.functions.time import epoch_seconds, seconds_between
 from nightlog.operators.ordering import dense_positions
+from nightlog.operators.scans import Scan, find_hot, run_split
 from nightlog.schema import DATASET, KEY, RECORD
 
 MAX_RULES = 1000
@@ -21,6 +22,10 @@ EXCHANGE_GAP_S = 60.0
 ROUTE_GAP_S = 60.0
 
 GROUP = [*KEY, "command"]
+# Chunk sizes for splitting a hot (trace, command) group: seconds of log time for
+# messages, and blocks of exchange numbers for exchanges.
+MESSAGE_CHUNK_S = 10
+EXCHANGE_CHUNK = 4096
 
 MESSAGE_COLUMNS = [
     "source_rank", "line_id", "instrument", "period", "trace_id", "ts", "system",
@@ -85,30 +90,59 @@ def _message_order() -> list[Column]:
     return [F.col("ts").asc_nulls_last(), F.col("source_rank"), F.col("line_id")]
 
 
-def exchanges_with_peer(messages: DataFrame) -> DataFrame:
-    """Exchanges plus ``send_peer``, the peer captured on the exchange's send.
+def message_scan(hot: bool) -> Scan:
+    """Timeline order inside (trace, command); hot groups are cut into 10 s chunks
+    (messages without a time form the last chunk)."""
+    key = F.struct(F.col("ts").isNull().alias("n"), F.col("ts"), F.col("source_rank"), F.col("line_id"))
+    chunk = F.coalesce(F.floor(epoch_seconds("ts") / MESSAGE_CHUNK_S), F.lit(1 << 62)) if hot else None
+    return Scan(GROUP, _message_order(), key, chunk)
+
+
+def exchange_scan(hot: bool) -> Scan:
+    chunk = F.floor(F.col("exchange_no") / EXCHANGE_CHUNK) if hot else None
+    return Scan(GROUP, [F.col("exchange_no")], F.struct("exchange_no"), chunk)
+
+
+def distinct_command_messages(messages: DataFrame) -> DataFrame:
+    """Messages that name a command, each record once."""
+    return messages.where(F.col("command").isNotNull()).dropDuplicates(RECORD)
+
+
+def number_exchanges(messages: DataFrame, hot_rows: int | None = None, hot: list[tuple] | None = None,
+                     distinct: bool = False) -> DataFrame:
+    """Messages (records counted once) with the ``exchange_no`` they belong to.
 
     Within (trace, command) in timeline order, a message opens a new exchange when it
     is the first, its phase does not advance, a time is missing, or it comes more than
-    60 s after the previous message. The aggregation reuses the window's partitioning,
-    so the whole step costs the record de-duplication shuffle and one more.
+    60 s after the previous message.
     """
-    m = messages.where(F.col("command").isNotNull()).dropDuplicates(RECORD)
-    w = Window.partitionBy(*GROUP).orderBy(*_message_order())
-    prev_phase = F.lag("phase").over(w)
-    prev_ts = F.lag("ts").over(w)
-    opens = (
-        prev_phase.isNull()
-        | (F.col("phase") <= prev_phase)
-        | F.col("ts").isNull()
-        | prev_ts.isNull()
-        | (seconds_between(prev_ts, F.col("ts")) > EXCHANGE_GAP_S)
-    )
-    m = m.withColumn("_opens", opens.cast("int"))
-    m = m.withColumn(
-        "exchange_no",
-        F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"),
-    )
+    m = messages if distinct else distinct_command_messages(messages)
+
+    def build(df: DataFrame, is_hot: bool) -> DataFrame:
+        scan = message_scan(is_hot)
+        df = scan.previous(scan.with_chunk(df), ["phase", "ts"])
+        opens = (
+            F.col("_prev_phase").isNull()
+            | (F.col("phase") <= F.col("_prev_phase"))
+            | F.col("ts").isNull()
+            | F.col("_prev_ts").isNull()
+            | (seconds_between(F.col("_prev_ts"), F.col("ts")) > EXCHANGE_GAP_S)
+        )
+        df = scan.running_sum(df.withColumn("_opens", opens.cast("int")), "_opens", "_no")
+        return df.select(*m.columns, F.col("_no").cast("int").alias("exchange_no"))
+
+    return run_split(m, GROUP, build, hot_rows, hot)
+
+
+def exchanges_with_peer(messages: DataFrame, hot_rows: int | None = None, hot: list[tuple] | None = None,
+                        distinct: bool = False) -> DataFrame:
+    """Exchanges plus ``send_peer``, the peer captured on the exchange's send.
+
+    For ordinary groups the aggregation reuses the window's partitioning, so the
+    step costs the record de-duplication shuffle and one more; hot groups are
+    numbered chunk by chunk (see :mod:`nightlog.operators.scans`).
+    """
+    m = number_exchanges(messages, hot_rows, hot, distinct)
 
     def at(phase: int, col: str) -> Column:
         return F.max(F.when(F.col("phase") == phase, F.col(col)))
@@ -142,18 +176,17 @@ def command_exchanges(messages: DataFrame) -> DataFrame:
     return exchanges_with_peer(messages).select(*EXCHANGE_COLUMNS)
 
 
-def fill_command_gaps(exchanges: DataFrame) -> DataFrame:
+def fill_command_gaps(exchanges: DataFrame, hot_rows: int | None = None, hot: list[tuple] | None = None) -> DataFrame:
     """Fill a missing receiver from the send's peer, and a missing sender from the latest
     earlier exchange of the command in the trace, else the trace's instrument; the
     ``*_rule`` columns record which assumption was used. Takes the output of
     :func:`exchanges_with_peer`."""
-    earlier = (
-        Window.partitionBy(*GROUP)
-        .orderBy("exchange_no")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    prev_sender = F.last("sender", ignorenulls=True).over(earlier)
-    e = exchanges.withColumn("_prev_sender", prev_sender)
+
+    def build(df: DataFrame, is_hot: bool) -> DataFrame:
+        scan = exchange_scan(is_hot)
+        return scan.last_before(scan.with_chunk(df), "sender", "_prev_sender")
+
+    e = run_split(exchanges, GROUP, build, hot_rows, hot)
     logged_s = F.col("sender").isNotNull()
     logged_r = F.col("receiver").isNotNull()
     return e.select(
@@ -169,24 +202,24 @@ def fill_command_gaps(exchanges: DataFrame) -> DataFrame:
     )
 
 
-def command_routes(filled: DataFrame) -> DataFrame:
+def command_routes(filled: DataFrame, hot_rows: int | None = None, hot: list[tuple] | None = None) -> DataFrame:
     """Chain consecutive exchanges of a command into routes while each sender is the
     previous receiver and the starts are at most 60 s apart."""
-    w = Window.partitionBy(*GROUP).orderBy("exchange_no")
-    start = F.coalesce("sent_ts", "received_ts")
-    e = filled.withColumn("_start", start)
-    prev_recv = F.lag("receiver").over(w)
-    prev_start = F.lag("_start").over(w)
-    gap = F.abs(seconds_between(prev_start, F.col("_start")))
-    continues = F.coalesce(
-        (F.col("sender") == prev_recv) & F.col("_start").isNotNull() & prev_start.isNotNull()
-        & (gap <= ROUTE_GAP_S),
-        F.lit(False),
-    )
-    e = e.withColumn("_new", (~continues).cast("int"))
-    e = e.withColumn(
-        "route_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
-    )
+
+    def build(df: DataFrame, is_hot: bool) -> DataFrame:
+        scan = exchange_scan(is_hot)
+        df = scan.with_chunk(df).withColumn("_start", F.coalesce("sent_ts", "received_ts"))
+        df = scan.previous(df, ["receiver", "_start"])
+        gap = F.abs(seconds_between(F.col("_prev__start"), F.col("_start")))
+        continues = F.coalesce(
+            (F.col("sender") == F.col("_prev_receiver")) & F.col("_start").isNotNull()
+            & F.col("_prev__start").isNotNull() & (gap <= ROUTE_GAP_S),
+            F.lit(False),
+        )
+        df = scan.running_sum(df.withColumn("_new", (~continues).cast("int")), "_new", "_route")
+        return df.select(*filled.columns, F.col("_route").cast("int").alias("route_no"))
+
+    e = run_split(filled, GROUP, build, hot_rows, hot)
     hops = F.array_sort(F.collect_list(F.struct(F.col("exchange_no").alias("o"), F.col("receiver").alias("r"))))
     g = e.groupBy(*GROUP, "route_no").agg(
         F.min_by("sender", "exchange_no").alias("initiator"),
@@ -201,6 +234,32 @@ def command_routes(filled: DataFrame) -> DataFrame:
     )
 
 
+class CommandFlow:
+    """The command-flow chain over one set of messages: parsed and de-duplicated once
+    (checkpointed to the shared folder, which also cuts the lineage), with the hot
+    (trace, command) groups found once. A group that is not hot among the messages
+    cannot be hot among its exchanges, so the same list serves every step."""
+
+    def __init__(self, messages: DataFrame, hot_rows: int | None = None):
+        from nightlog.session import checkpoint_root
+
+        checkpoint_root(messages.sparkSession)
+        self.distinct = distinct_command_messages(messages).checkpoint(eager=True)
+        self.hot = find_hot(self.distinct, GROUP, hot_rows)
+
+    def exchanges_with_peer(self) -> DataFrame:
+        return exchanges_with_peer(self.distinct, hot=self.hot, distinct=True)
+
+    def exchanges(self) -> DataFrame:
+        return self.exchanges_with_peer().select(*EXCHANGE_COLUMNS)
+
+    def filled(self) -> DataFrame:
+        return fill_command_gaps(self.exchanges_with_peer(), hot=self.hot)
+
+    def routes(self) -> DataFrame:
+        return command_routes(self.filled(), hot=self.hot)
+
+
 def command_sequence(filled: DataFrame) -> DataFrame:
     """Sequence-diagram arrows: a request per exchange and a reply where one was logged,
     numbered per trace by time, command, exchange and kind."""

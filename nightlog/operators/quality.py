@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightlog.functions.time import seconds_between
+from nightlog.functions.time import epoch_seconds, seconds_between
+from nightlog.operators.scans import Scan, run_split
 from nightlog.schema import DATASET, KEY, RECORD
 
+# Chunks of a hot group: blocks of record numbers, or seconds of log time.
+LINE_CHUNK = 1 << 16
+KEYWORD_CHUNK_S = 60
+
 
 def _count_if(cond):
     return F.count_if(F.coalesce(cond, F.lit(False)))
@@ -27,17 +32,19 @@ def distinct_records(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(RECORD)
 
 
-def late_line_report(lines: DataFrame, threshold_s: float = 600.0) -> DataFrame:
+def late_line_report(lines: DataFrame, threshold_s: float = 600.0, hot_rows: int | None = None) -> DataFrame:
     """Records logged more than ``threshold_s`` before some earlier-numbered record of the
     same table and trace, i.e. written to the file late."""
     recs = distinct_records(lines.select(*RECORD, *KEY, "ts"))
-    earlier = (
-        Window.partitionBy("source_rank", *KEY)
-        .orderBy("line_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    prior_max = F.max("ts").over(earlier)
-    late = recs.withColumn("lateness_s", seconds_between(F.col("ts"), prior_max))
+    group = ["source_rank", *KEY]
+
+    def build(df: DataFrame, hot: bool) -> DataFrame:
+        chunk = F.floor(F.col("line_id") / LINE_CHUNK) if hot else None
+        scan = Scan(group, [F.col("line_id")], F.struct("line_id"), chunk)
+        return scan.max_before(scan.with_chunk(df), "ts", "_prior_max")
+
+    late = run_split(recs, group, build, hot_rows)
+    late = late.withColumn("lateness_s", seconds_between(F.col("ts"), F.col("_prior_max")))
     return late.where(F.col("ts").isNotNull() & (F.col("lateness_s") > threshold_s)).select(
         *RECORD, *KEY, "ts", "lateness_s"
     )
@@ -105,7 +112,7 @@ def first_error_line(lines: DataFrame) -> DataFrame:
     )
 
 
-def keyword_latest_values(lines: DataFrame) -> DataFrame:
+def keyword_latest_values(lines: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Per trace and keyword: the last value and time, how often it was set and changed."""
     ev = lines.where(
         (F.col("logtype") == "FEVT")
@@ -114,13 +121,24 @@ def keyword_latest_values(lines: DataFrame) -> DataFrame:
         & F.col("ts").isNotNull()
     ).select(*RECORD, *KEY, "ts", "keywname", "keywvalue")
     ev = distinct_records(ev)
-    w = Window.partitionBy(*KEY, "keywname").orderBy("ts", "source_rank", "line_id")
-    prev = F.lag("keywvalue").over(w)
-    first = F.row_number().over(w) == 1
-    ev = ev.withColumn("_changed", F.when(first, F.lit(0)).when(prev.eqNullSafe(F.col("keywvalue")), 0).otherwise(1))
-    order = F.struct("ts", "source_rank", "line_id")
-    return ev.groupBy(*KEY, "keywname").agg(
-        F.max_by("keywvalue", order).alias("last_value"),
+    group = [*KEY, "keywname"]
+    order = [F.col("ts"), F.col("source_rank"), F.col("line_id")]
+    key = F.struct("ts", "source_rank", "line_id")
+
+    def build(df: DataFrame, hot: bool) -> DataFrame:
+        chunk = F.floor(epoch_seconds("ts") / KEYWORD_CHUNK_S) if hot else None
+        scan = Scan(group, order, key, chunk)
+        return scan.previous(scan.with_chunk(df), ["keywvalue", "line_id"])
+
+    ev = run_split(ev, group, build, hot_rows)
+    changed = (
+        F.when(F.col("_prev_line_id").isNull(), F.lit(0))
+        .when(F.col("_prev_keywvalue").eqNullSafe(F.col("keywvalue")), 0)
+        .otherwise(1)
+    )
+    ev = ev.withColumn("_changed", changed)
+    return ev.groupBy(*group).agg(
+        F.max_by("keywvalue", key).alias("last_value"),
         F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("n_updates"),
         F.sum("_changed").cast("bigint").alias("n_changes"),

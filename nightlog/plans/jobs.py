@@ -245,8 +245,8 @@ def _messages(spark: SparkSession, base: str) -> DataFrame:
     return commands.command_messages(read_all_lines(spark, base), read_rules(spark, base))
 
 
-def _filled(spark: SparkSession, base: str) -> DataFrame:
-    return commands.fill_command_gaps(commands.exchanges_with_peer(_messages(spark, base)))
+def _flow(spark: SparkSession, base: str) -> commands.CommandFlow:
+    return commands.CommandFlow(_messages(spark, base))
 
 
 def command_messages(spark: SparkSession, base: str) -> DataFrame:
@@ -254,44 +254,41 @@ def command_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def command_exchanges(spark: SparkSession, base: str) -> DataFrame:
-    return commands.command_exchanges(_messages(spark, base))
+    return _flow(spark, base).exchanges()
 
 
 def fill_command_gaps(spark: SparkSession, base: str) -> DataFrame:
-    return _filled(spark, base).select(*commands.FILLED_COLUMNS)
+    return _flow(spark, base).filled()
 
 
 def command_routes(spark: SparkSession, base: str) -> DataFrame:
-    return commands.command_routes(_filled(spark, base))
+    return _flow(spark, base).routes()
 
 
 def command_sequence(spark: SparkSession, base: str) -> DataFrame:
-    return commands.command_sequence(_filled(spark, base))
+    return commands.command_sequence(_flow(spark, base).filled())
 
 
 def command_route_closure(spark: SparkSession, base: str) -> DataFrame:
-    filled = _filled(spark, base)
+    filled = _flow(spark, base).filled()
     return commands.command_route_closure(filled, new_run_dir(spark, "route_closure"))
 
 
 def command_latency_stats(spark: SparkSession, base: str) -> DataFrame:
-    return commands.command_latency_stats(_filled(spark, base))
+    return commands.command_latency_stats(_flow(spark, base).filled())
 
 
 def command_sequence_diagram(spark: SparkSession, base: str) -> DataFrame:
     """End to end: messages, exchanges, filled gaps and arrows, each written as a table."""
     run = new_run_dir(spark, "sequence_diagram")
     msgs = write_table(_messages(spark, base).select(*commands.MESSAGE_COLUMNS), run + "/messages")
-    filled = write_table(
-        commands.fill_command_gaps(commands.exchanges_with_peer(msgs)).select(*commands.FILLED_COLUMNS),
-        run + "/exchanges",
-    )
+    filled = write_table(commands.CommandFlow(msgs).filled(), run + "/exchanges")
     arrows = commands.command_sequence(filled)
     return write_table(arrows, run + "/arrows", ["instrument", "period"])
 
 
 def approx_reply_latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return approx.approx_reply_latency_quantiles(commands.command_exchanges(_messages(spark, base)))
+    return approx.approx_reply_latency_quantiles(_flow(spark, base).exchanges())
 
 
 def approx_distinct_events(spark: SparkSession, base: str) -> DataFrame:
