@@ -339,14 +339,48 @@ def command_route_closure(filled: DataFrame, work_dir: str | None = None, max_ho
     return out.select(*pair, F.col("hops").cast("int").alias("hops"))
 
 
+MEDIAN_ACCURACY = 10_000
+
+
+def exact_lower_median(df: DataFrame, group_cols: list[str], col: str, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+    """Per group, the smallest value of ``col`` with at least half of the non-null values at
+    or below it, computed exactly without gathering a whole group.
+
+    ``percentile_approx`` at 0.5 -/+ 2/accuracy brackets the answer (its rank error is
+    at most n/accuracy), so only the values inside the bracket, about 4n/accuracy of
+    them, are gathered; the answer is picked from them by rank, counting the values
+    below the bracket.
+    """
+    d = df.where(F.col(col).isNotNull())
+    lo_q, hi_q = max(0.0, 0.5 - 2.0 / accuracy), min(1.0, 0.5 + 2.0 / accuracy)
+    bounds = d.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx(col, [lo_q, hi_q], accuracy).alias("_b")
+    )
+    renamed = [f"_k{i}" for i in range(len(group_cols))]
+    bounds = bounds.select(*[F.col(c).alias(r) for c, r in zip(group_cols, renamed)], "_n", "_b")
+    j = d.join(bounds, [F.col(c).eqNullSafe(F.col(r)) for c, r in zip(group_cols, renamed)], "inner")
+    v, lo, hi = F.col(col), F.col("_b")[0], F.col("_b")[1]
+    sel = j.groupBy(*group_cols).agg(
+        F.first("_n").alias("_n"),
+        F.count_if(v < lo).alias("_below"),
+        F.sort_array(F.collect_list(F.when((v >= lo) & (v <= hi), v))).alias("_in"),
+    )
+    rank = (F.ceil(F.col("_n") / 2) - F.col("_below")).cast("int")
+    return sel.select(*group_cols, F.element_at("_in", rank).alias("median"))
+
+
 def command_latency_stats(filled: DataFrame) -> DataFrame:
     """Exchanges, failures, missing replies and reply latency per instrument, command and
     receiver (periods together). The median is the smallest duration with at least
     half of the durations at or below it."""
-    return filled.groupBy("instrument", "command", "receiver").agg(
+    group = ["instrument", "command", "receiver"]
+    stats = filled.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("status") == "failed").alias("n_failed"),
         F.count_if(F.col("status") == "no_reply").alias("n_no_reply"),
         F.avg("duration_s").alias("mean_s"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY duration_s)").alias("median_s"),
     )
+    med = exact_lower_median(filled, group, "duration_s")
+    cond = [stats[c].eqNullSafe(med[c]) for c in group]
+    return stats.join(med, cond, "left").select(*[stats[c] for c in group], "n", "n_failed", "n_no_reply", "mean_s",
+                                                F.col("median").alias("median_s"))

@@ -70,3 +70,18 @@ def test_late_lines_and_keywords(spark, small_dir):
     assert same(quality.keyword_latest_values(lines, hot_rows=SPLIT), quality.keyword_latest_values(lines, hot_rows=PLAIN))
     assert quality.late_line_report(lines, hot_rows=SPLIT).count() > 0
     assert quality.keyword_latest_values(lines).where(F.col("n_changes") > 0).count() > 0
+
+
+def test_exact_median_matches_definition(spark):
+    from nightlog.operators.commands import exact_lower_median
+
+    rows = [("a", float(v)) for v in [5, 1, 4, 2, 3, 3]] + [(None, 7.0), (None, 1.0)] + [("b", None)]
+    rows += [("big", float((i * 7919) % 1013)) for i in range(5000)]
+    df = spark.createDataFrame(rows, "g string, d double")
+    got = {r["g"]: r["median"] for r in exact_lower_median(df, ["g"], "d", accuracy=100).collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        v = sorted(x for k, x in rows if k == g and x is not None)
+        if v:
+            expected[g] = v[(len(v) + 1) // 2 - 1]
+    assert got == expected
