@@ -60,26 +60,33 @@ def extract_command(tokens: Column) -> Column:
 LOWER_TO_ASCII = ("\u0130", "\u212a")
 
 
-def word_tokens(event: Column) -> Column:
-    """Number-free lower-case word tokens of an event string.
+def word_pieces(event: Column) -> Column:
+    """The word tokens of an event string, before lower-casing: lower-case each piece
+    (after exploding them, which keeps the work in generated code) to get the tokens.
 
-    Digits are deleted, a break is put between a lower-case ASCII letter and a
-    following upper-case one (``issalignERR`` -> ``issalign ERR``), the text is
-    lower-cased and every maximal run of ``a-z`` is a token.
+    The tokens are defined as: delete the digits, put a break between a lower-case
+    ASCII letter and a following upper-case one (``issalignERR`` -> ``issalign ERR``),
+    lower-case the text and take every maximal run of ``a-z``.
 
     For text without the characters of ``LOWER_TO_ASCII`` the same tokens are the
-    matches of ``[A-Z]+[a-z]*|[a-z]+`` in the digit-free text, each lower-cased:
-    one regular-expression pass instead of three, and no lower-casing of the
-    whole string. Text with those characters takes the literal three steps.
+    matches of ``[A-Z]+[a-z]*|[a-z]+`` in the digit-free text, lower-cased: one
+    regular-expression pass instead of three, and no lower-casing of the whole string.
+    Text with those characters takes the literal steps (its pieces are already lower
+    case).
     """
     text = strip_digits(event)
-    fast = F.transform(F.regexp_extract_all(text, F.lit("([A-Z]+[a-z]*|[a-z]+)"), 1), F.lower)
+    fast = F.regexp_extract_all(text, F.lit("([A-Z]+[a-z]*|[a-z]+)"), 1)
     split_case = F.regexp_replace(text, r"([a-z])([A-Z])", "$1 $2")
     literal = F.regexp_extract_all(F.lower(split_case), F.lit("([a-z]+)"), 1)
     exotic = text.contains(LOWER_TO_ASCII[0]) | text.contains(LOWER_TO_ASCII[1])
     return F.when(exotic, literal).otherwise(fast)
 
 
+def word_tokens(event: Column) -> Column:
+    """The word tokens of an event string as one array (see :func:`word_pieces`)."""
+    return F.transform(word_pieces(event), F.lower)
+
+
 def mentions_timeout(col="logtext") -> Column:
     """True when the text contains ``timeout`` in any letter case; false for null text."""
     return F.coalesce(F.lower(_c(col)).contains("timeout"), F.lit(False))

@@ -10,7 +10,7 @@ from nightlog.functions.text import (
     event_text as event_text_col,
     extract_command as extract_command_col,
     strip_digits,
-    word_tokens,
+    word_pieces,
 )
 from nightlog.schema import DATASET, KEY, RECORD
 
@@ -91,17 +91,18 @@ def command_discovery(lines: DataFrame) -> DataFrame:
 
 
 def line_tokens(lines: DataFrame, logtypes: list[str] | None = None) -> DataFrame:
-    """Add ``tokens``: the word tokens of each line's event string."""
+    """Add ``pieces``: the word tokens of each line's event string, not yet lower-cased
+    (see :func:`nightlog.functions.text.word_pieces`)."""
     if logtypes is not None:
         lines = lines.where(F.col("logtype").isin(*logtypes))
-    return lines.withColumn("tokens", word_tokens(event_text_col()))
+    return lines.withColumn("pieces", word_pieces(event_text_col()))
 
 
 def trace_tokens(lines: DataFrame, logtypes: list[str] | None = None) -> DataFrame:
     """Token occurrences per trace. ``logtypes=['ERR']`` keeps only error lines."""
     tok = line_tokens(lines.select(*KEY, "logtype", "system", "keywname", "keywvalue", "logtext"), logtypes)
     return (
-        tok.select(*KEY, F.explode("tokens").alias("token"))
-        .groupBy(*KEY, "token")
+        tok.select(*KEY, F.explode("pieces").alias("piece"))
+        .groupBy(*KEY, F.lower("piece").alias("token"))
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from nightlog.operators import approx, commands, models, quality, text, timeline, traces
 from nightlog.plans.io import write_table
 from nightlog.schema import KEY, RECORD
-from nightlog.session import new_run_dir
+from nightlog.session import checkpoint_root, new_run_dir
 from nightlog.sources import store as stores
 from nightlog.sources.tables import (
     read_all_lines,
@@ -303,7 +303,10 @@ def approx_top_messages(spark: SparkSession, base: str, k: int = 20) -> DataFram
 
 
 def _nb_inputs(spark: SparkSession, base: str, logtypes=None):
-    tokens = text.trace_tokens(read_all_lines(spark, base), logtypes)
+    """Token counts per trace, computed once per job (training and scoring both read
+    them) and checkpointed to the shared folder, and the observations."""
+    checkpoint_root(spark)
+    tokens = text.trace_tokens(read_all_lines(spark, base), logtypes).checkpoint(eager=True)
     obs = read_observations(spark, base)
     return tokens, obs
 
