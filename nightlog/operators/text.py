@@ -12,6 +12,7 @@ from nightlog.functions.text import (
     strip_digits,
     word_pieces,
 )
+from nightlog.operators.partitioning import spread
 from nightlog.schema import DATASET, KEY, RECORD
 
 LINE_ID_COLUMNS = [*RECORD, *KEY]
@@ -95,14 +96,18 @@ def line_tokens(lines: DataFrame, logtypes: list[str] | None = None) -> DataFram
     (see :func:`nightlog.functions.text.word_pieces`)."""
     if logtypes is not None:
         lines = lines.where(F.col("logtype").isin(*logtypes))
-    return lines.withColumn("pieces", word_pieces(event_text_col()))
+    return spread(lines).withColumn("pieces", word_pieces(event_text_col()))
 
 
 def trace_tokens(lines: DataFrame, logtypes: list[str] | None = None) -> DataFrame:
     """Token occurrences per trace. ``logtypes=['ERR']`` keeps only error lines."""
     tok = line_tokens(lines.select(*KEY, "logtype", "system", "keywname", "keywvalue", "logtext"), logtypes)
+    # explode_outer plus a null filter, not explode: for explode the optimizer infers
+    # ``size(pieces) > 0`` and pushes it to the scan, which would tokenise every line
+    # twice, the first time before the lines are spread over the cores.
     return (
-        tok.select(*KEY, F.explode("pieces").alias("piece"))
+        tok.select(*KEY, F.explode_outer("pieces").alias("piece"))
+        .where(F.col("piece").isNotNull())
         .groupBy(*KEY, F.lower("piece").alias("token"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
