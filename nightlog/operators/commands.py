@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from nightlog.functions.time import epoch_seconds, seconds_between
 from nightlog.operators.ordering import dense_positions
+from nightlog.operators.partitioning import with_spread_columns
 from nightlog.operators.scans import Scan, find_hot, run_split
 from nightlog.schema import DATASET, KEY, RECORD
 
@@ -67,7 +68,7 @@ def command_messages(lines: DataFrame, rules: DataFrame | list[dict]) -> DataFra
     if not rule_list:
         return lines.limit(0).select(*[F.lit(None).alias(c) for c in MESSAGE_COLUMNS])
     pick = F.coalesce(*[F.when(text.rlike(r["pattern"]), F.lit(i)) for i, r in enumerate(rule_list)])
-    tagged = lines.where(text.isNotNull()).withColumn("_rule", pick).where(F.col("_rule").isNotNull())
+    tagged = with_spread_columns(lines.where(text.isNotNull()), _rule=pick).where(F.col("_rule").isNotNull())
 
     def by_rule(make) -> Column:
         expr = None

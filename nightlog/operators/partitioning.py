@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -14,9 +15,26 @@ def spread(df: DataFrame) -> DataFrame:
     few such files would leave most cores idle; one round-robin exchange of the
     needed columns fixes that. Large inputs come in many splits and pass through
     without a shuffle. The partition count is taken from the physical plan, which
-    is built but not run.
+    is built but not run, so ``df`` should be read straight from files (an exchange
+    upstream would be run to count its partitions). A streaming frame is returned
+    unchanged: its micro-batches are sized by the source's per-trigger limits.
     """
+    if df.isStreaming:
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:
         return df
     return df.repartition(slots)
+
+
+def with_spread_columns(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` spread as by :func:`spread`, plus ``columns`` evaluated after the spread.
+
+    A filter on a plain computed column is pushed below the exchange into the scan
+    tasks, where its expression would be evaluated a first time, before the rows are
+    spread. Here the columns are produced by an outer generator over a one-element
+    array: filters on a generator's output stay above it, and outer generators get no
+    inferred ``size > 0`` filter, so each expression runs once, after the spread.
+    """
+    packed = F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))
+    return spread(df).select("*", F.inline_outer(packed))

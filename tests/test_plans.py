@@ -32,3 +32,36 @@ def test_head_rows_limits_before_shuffle(spark, small_dir):
     df._jdf.queryExecution().executedPlan()
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def _filter_lines(plan: str) -> list[str]:
+    return [ln for ln in plan.splitlines() if "Filter" in ln]
+
+
+def test_tokenising_runs_once_after_the_spread(spark, small_dir):
+    # The small tables are single row groups, so they arrive in fewer splits than slots.
+    plan = _plan(text.trace_tokens(read_all_lines(spark, small_dir)))
+    assert "RoundRobinPartitioning" in plan
+    assert not [ln for ln in _filter_lines(plan) if "regexp_extract_all" in ln]
+
+
+def test_command_rules_run_once_after_the_spread(spark, small_dir):
+    from nightlog.operators import commands
+    from nightlog.sources.tables import read_rules
+
+    msgs = commands.command_messages(read_all_lines(spark, small_dir), read_rules(spark, small_dir))
+    plan = _plan(msgs)
+    assert "RoundRobinPartitioning" in plan
+    assert not [ln for ln in _filter_lines(plan) if "RLIKE" in ln.upper()]
+
+
+def test_spread_keeps_many_split_and_streaming_frames(spark):
+    from nightlog.operators.partitioning import spread
+
+    slots = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, numPartitions=slots * 2)
+    assert spread(many) is many
+    few = spark.range(0, 1000, numPartitions=1)
+    assert spread(few).rdd.getNumPartitions() == slots
+    stream = spark.readStream.format("rate").load()
+    assert spread(stream) is stream
