@@ -385,3 +385,40 @@ def command_latency_stats(filled: DataFrame) -> DataFrame:
     cond = [stats[c].eqNullSafe(med[c]) for c in group]
     return stats.join(med, cond, "left").select(*[stats[c] for c in group], "n", "n_failed", "n_no_reply", "mean_s",
                                                 F.col("median").alias("median_s"))
+
+
+def command_assumption_audit(filled: DataFrame) -> DataFrame:
+    """How much of each dataset's command graph is inferred: filled exchanges per
+    (sender_rule, receiver_rule), with their share of the dataset's exchanges.
+
+    One partial aggregation over the exchanges; the per-dataset total is a window
+    over the few rule pairs of each dataset, not over the exchanges."""
+    counts = filled.groupBy(*DATASET, "sender_rule", "receiver_rule").agg(F.count(F.lit(1)).alias("n_exchanges"))
+    total = F.sum("n_exchanges").over(Window.partitionBy(*DATASET))
+    return counts.select(
+        *DATASET, "sender_rule", "receiver_rule", "n_exchanges",
+        (F.col("n_exchanges") / total).alias("share"),
+    )
+
+
+def trace_command_summary(filled: DataFrame) -> DataFrame:
+    """One triage row per trace with command traffic: exchanges, distinct commands,
+    failed and unanswered exchanges, and the slowest reply with its command (ties go
+    to the smaller command name, then the earlier exchange). A trace whose exchanges
+    have no duration gets null for both.
+
+    A grouped aggregation with map-side partial results, so a very large trace is
+    reduced in every task that holds part of it before the shuffle."""
+    slowest_first = F.when(
+        F.col("duration_s").isNotNull(),
+        F.struct((-F.col("duration_s")).alias("d"), F.col("command"), F.col("exchange_no")),
+    )
+    g = filled.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("n_exchanges"),
+        F.count_distinct("command").alias("n_commands"),
+        F.count_if(F.col("status") == "failed").alias("n_failed"),
+        F.count_if(F.col("status") == "no_reply").alias("n_no_reply"),
+        F.max("duration_s").alias("max_duration_s"),
+        F.min_by("command", slowest_first).alias("slowest_command"),
+    )
+    return g.select(*KEY, "n_exchanges", "n_commands", "n_failed", "n_no_reply", "max_duration_s", "slowest_command")

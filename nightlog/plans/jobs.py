@@ -278,6 +278,16 @@ def command_latency_stats(spark: SparkSession, base: str) -> DataFrame:
     return commands.command_latency_stats(_flow(spark, base).filled())
 
 
+def command_assumption_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per dataset, filled exchanges by the rules that supplied their sender and receiver."""
+    return commands.command_assumption_audit(_flow(spark, base).filled())
+
+
+def trace_command_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per trace, command exchanges, failures, missing replies and the slowest reply."""
+    return commands.trace_command_summary(_flow(spark, base).filled())
+
+
 def command_sequence_diagram(spark: SparkSession, base: str) -> DataFrame:
     """End to end: messages, exchanges, filled gaps and arrows, each written as a table."""
     run = new_run_dir(spark, "sequence_diagram")

@@ -93,3 +93,36 @@ def test_rules_are_loaded_in_priority_order(spark, base):
     assert [r["priority"] for r in rules] == sorted(r["priority"] for r in rules)
     msgs = commands.command_messages(read_all_lines(spark, base), rules)
     assert msgs.count() == 9
+
+
+def test_trace_command_summary_counts_and_slowest(spark, base):
+    (row,) = jobs.trace_command_summary(spark, base).collect()
+    # SETUP: three exchanges (no reply, ok after 1.5 s, failed after 1 s); PRESET: one without reply
+    assert (row["n_exchanges"], row["n_commands"], row["n_failed"], row["n_no_reply"]) == (4, 2, 1, 2)
+    assert row["max_duration_s"] == pytest.approx(1.5) and row["slowest_command"] == "SETUP"
+
+
+def test_trace_command_summary_ties_and_missing_durations(spark):
+    f = spark.createDataFrame(
+        [
+            ("I", "p", 1, "ZED", 1, 2.0, "ok"),
+            ("I", "p", 1, "ALPHA", 1, 2.0, "ok"),
+            ("I", "p", 1, "ALPHA", 2, None, "no_reply"),
+            ("I", "p", 2, "ONLY", 1, None, "no_reply"),
+        ],
+        "instrument string, period string, trace_id long, command string, exchange_no int, "
+        "duration_s double, status string",
+    )
+    rows = {r["trace_id"]: r for r in commands.trace_command_summary(f).collect()}
+    assert rows[1]["slowest_command"] == "ALPHA" and rows[1]["max_duration_s"] == 2.0
+    assert rows[2]["slowest_command"] is None and rows[2]["max_duration_s"] is None
+    assert rows[2]["n_no_reply"] == 1
+
+
+def test_assumption_audit_shares_sum_to_one(spark, base):
+    rows = jobs.command_assumption_audit(spark, base).collect()
+    assert sum(r["n_exchanges"] for r in rows) == 4
+    assert sum(r["share"] for r in rows) == pytest.approx(1.0)
+    by_rule = {(r["sender_rule"], r["receiver_rule"]): r["n_exchanges"] for r in rows}
+    # the late SETUP exchange has no send: its sender is the earlier exchange's
+    assert by_rule[("earlier_sender", "logged")] == 1
