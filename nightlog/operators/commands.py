@@ -348,9 +348,11 @@ def exact_lower_median(df: DataFrame, group_cols: list[str], col: str, accuracy:
     or below it, computed exactly without gathering a whole group.
 
     ``percentile_approx`` at 0.5 -/+ 2/accuracy brackets the answer (its rank error is
-    at most n/accuracy), so only the values inside the bracket, about 4n/accuracy of
-    them, are gathered; the answer is picked from them by rank, counting the values
-    below the bracket.
+    at most n/accuracy). The values inside the bracket are counted per distinct value
+    (with map-side partial counts, so a value repeated in many rows is one entry), and
+    only those (value, count) pairs, at most about 4n/accuracy of them, are gathered
+    per group. The answer is the first of them, in value order, at which the values
+    below the bracket plus the running count reach half of the group.
     """
     d = df.where(F.col(col).isNotNull())
     lo_q, hi_q = max(0.0, 0.5 - 2.0 / accuracy), min(1.0, 0.5 + 2.0 / accuracy)
@@ -361,13 +363,23 @@ def exact_lower_median(df: DataFrame, group_cols: list[str], col: str, accuracy:
     bounds = bounds.select(*[F.col(c).alias(r) for c, r in zip(group_cols, renamed)], "_n", "_b")
     j = d.join(bounds, [F.col(c).eqNullSafe(F.col(r)) for c, r in zip(group_cols, renamed)], "inner")
     v, lo, hi = F.col(col), F.col("_b")[0], F.col("_b")[1]
-    sel = j.groupBy(*group_cols).agg(
+    # One row per distinct value inside the bracket, plus one (null value) for the rest.
+    per_value = j.groupBy(*group_cols, F.when((v >= lo) & (v <= hi), v).alias("_v")).agg(
+        F.first("_n").alias("_n"), F.count(F.lit(1)).alias("_c"), F.count_if(v < lo).alias("_below")
+    )
+    sel = per_value.groupBy(*group_cols).agg(
         F.first("_n").alias("_n"),
-        F.count_if(v < lo).alias("_below"),
-        F.sort_array(F.collect_list(F.when((v >= lo) & (v <= hi), v))).alias("_in"),
+        F.sum("_below").alias("_below"),
+        F.sort_array(F.collect_list(F.when(F.col("_v").isNotNull(), F.struct("_v", "_c")))).alias("_in"),
     )
-    rank = (F.ceil(F.col("_n") / 2) - F.col("_below")).cast("int")
-    return sel.select(*group_cols, F.element_at("_in", rank).alias("median"))
+    target = F.ceil(F.col("_n") / 2) - F.col("_below")
+    start = F.struct(F.lit(0).cast("bigint").alias("c"), F.lit(None).cast(df.schema[col].dataType).alias("m"))
+
+    def step(acc: Column, x: Column) -> Column:
+        seen = acc["c"] + x["_c"]
+        return F.struct(seen.alias("c"), F.when(acc["m"].isNull() & (seen >= target), x["_v"]).otherwise(acc["m"]).alias("m"))
+
+    return sel.select(*group_cols, F.aggregate("_in", start, step)["m"].alias("median"))
 
 
 def command_latency_stats(filled: DataFrame) -> DataFrame:

@@ -85,3 +85,14 @@ def test_exact_median_matches_definition(spark):
         if v:
             expected[g] = v[(len(v) + 1) // 2 - 1]
     assert got == expected
+
+
+def test_exact_median_with_a_value_repeated_across_the_bracket(spark):
+    from nightlog.operators.commands import exact_lower_median
+
+    # Most of the group holds one value, so the bracket around the median is all ties.
+    values = [1.0] * 10 + [2.0] * 3000 + [3.0] * 5 + [float(i) for i in range(4, 2000)]
+    df = spark.createDataFrame([("t", x) for x in values], "g string, d double")
+    (row,) = exact_lower_median(df, ["g"], "d", accuracy=100).collect()
+    v = sorted(values)
+    assert row["median"] == v[(len(v) + 1) // 2 - 1]
