@@ -91,12 +91,18 @@ def command_discovery(lines: DataFrame) -> DataFrame:
     return extract_command(lines).select(*KEY, "command").distinct()
 
 
-def line_tokens(lines: DataFrame, logtypes: list[str] | None = None) -> DataFrame:
+def line_tokens(lines: DataFrame, logtypes: list[str] | None = None, spread_lines: bool = True) -> DataFrame:
     """Add ``pieces``: the word tokens of each line's event string, not yet lower-cased
-    (see :func:`nightlog.functions.text.word_pieces`)."""
+    (see :func:`nightlog.functions.text.word_pieces`).
+
+    ``spread_lines`` spreads lines read straight from files over all cores first (see
+    :func:`nightlog.operators.partitioning.spread`); pass False for a frame that is
+    already the output of a join or a shuffle, or a small selection of lines."""
     if logtypes is not None:
         lines = lines.where(F.col("logtype").isin(*logtypes))
-    return spread(lines).withColumn("pieces", word_pieces(event_text_col()))
+    if spread_lines:
+        lines = spread(lines)
+    return lines.withColumn("pieces", word_pieces(event_text_col()))
 
 
 def trace_tokens(lines: DataFrame, logtypes: list[str] | None = None) -> DataFrame:
