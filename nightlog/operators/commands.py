@@ -434,3 +434,19 @@ def trace_command_summary(filled: DataFrame) -> DataFrame:
         F.min_by("command", slowest_first).alias("slowest_command"),
     )
     return g.select(*KEY, "n_exchanges", "n_commands", "n_failed", "n_no_reply", "max_duration_s", "slowest_command")
+
+
+def command_graph_edges(filled: DataFrame) -> DataFrame:
+    """The edges of each dataset's command graph: per (sender, receiver), the filled
+    exchanges, distinct commands, failed and unanswered exchanges and the slowest reply.
+    An unknown receiver is kept as a null end.
+
+    A grouped aggregation with map-side partial results; the output has one row per
+    pair of systems that exchanged commands."""
+    return filled.groupBy(*DATASET, "sender", "receiver").agg(
+        F.count(F.lit(1)).alias("n_exchanges"),
+        F.count_distinct("command").alias("n_commands"),
+        F.count_if(F.col("status") == "failed").alias("n_failed"),
+        F.count_if(F.col("status") == "no_reply").alias("n_no_reply"),
+        F.max("duration_s").alias("max_reply_s"),
+    )

@@ -288,6 +288,11 @@ def trace_command_summary(spark: SparkSession, base: str) -> DataFrame:
     return commands.trace_command_summary(_flow(spark, base).filled())
 
 
+def command_graph_edges(spark: SparkSession, base: str) -> DataFrame:
+    """Per dataset, traffic on each sender -> receiver edge of the command graph."""
+    return commands.command_graph_edges(_flow(spark, base).filled())
+
+
 def command_sequence_diagram(spark: SparkSession, base: str) -> DataFrame:
     """End to end: messages, exchanges, filled gaps and arrows, each written as a table."""
     run = new_run_dir(spark, "sequence_diagram")
@@ -328,6 +333,11 @@ def nb_train(spark: SparkSession, base: str, logtypes=None) -> DataFrame:
     return write_table(model, new_run_dir(spark, "nb_model") + "/model")
 
 
+def nb_top_tokens(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The tokens that push the model most toward error and toward a normal end."""
+    return models.nb_top_tokens(nb_train(spark, base), k)
+
+
 def nb_predict(spark: SparkSession, base: str) -> DataFrame:
     """Score every observation with a model fitted on the training traces."""
     tokens, obs = _nb_inputs(spark, base)

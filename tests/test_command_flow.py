@@ -126,3 +126,11 @@ def test_assumption_audit_shares_sum_to_one(spark, base):
     by_rule = {(r["sender_rule"], r["receiver_rule"]): r["n_exchanges"] for r in rows}
     # the late SETUP exchange has no send: its sender is the earlier exchange's
     assert by_rule[("earlier_sender", "logged")] == 1
+
+
+def test_graph_edges_count_each_sender_receiver_pair(spark, base):
+    edges = {(r["sender"], r["receiver"]): r for r in jobs.command_graph_edges(spark, base).collect()}
+    assert set(edges) == {("MATISSE", "ISS"), ("ISS", "AT3"), ("ISS", "DL"), ("MATISSE", "iss")}
+    assert edges[("ISS", "AT3")]["max_reply_s"] == pytest.approx(1.5)
+    assert edges[("ISS", "DL")]["n_failed"] == 1 and edges[("MATISSE", "iss")]["n_no_reply"] == 1
+    assert sum(r["n_exchanges"] for r in edges.values()) == 4
