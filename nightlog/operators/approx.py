@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from nightlog.operators.text import event_text
 from nightlog.schema import DATASET
 
-# HyperLogLog++ relative standard deviation: 1 %, so a 5 % bound is five deviations.
-DISTINCT_RSD = 0.01
+# log2 of the HyperLogLog sketch's register count: 2^14 registers give a relative
+# standard error of about 1.04 / 2^7 = 0.8 %, so a 5 % bound is six errors.
+DISTINCT_LG_K = 14
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 1000
 # Counters kept per dataset in each partition's frequent-items summary. The count of a
@@ -20,12 +21,18 @@ QUANTILE_ACCURACY = 1000
 SUMMARY_SIZE = 4000
 
 
-def approx_distinct_events(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct event strings per dataset, before and after digit removal."""
+def approx_distinct_events(lines: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Estimated distinct event strings per dataset, before and after digit removal.
+
+    Each task builds one HyperLogLog sketch per dataset and column (a compact binary
+    value of a few kilobytes, exact while a dataset has few distinct values); the
+    shuffle carries only sketches, which are merged per dataset. Unlike
+    ``approx_count_distinct`` at the same error, whose buffer is thousands of fixed
+    fields, the sketches keep the partial aggregation small and fast."""
     ev = event_text(lines)
     return ev.groupBy(*DATASET).agg(
-        F.approx_count_distinct("event", rsd).cast("double").alias("n_events"),
-        F.approx_count_distinct("tokenized", rsd).cast("double").alias("n_tokenized"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("event", lg_k)).cast("double").alias("n_events"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("tokenized", lg_k)).cast("double").alias("n_tokenized"),
     )
 
 
