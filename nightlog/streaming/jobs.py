@@ -38,16 +38,87 @@ def _write_epoch(df: DataFrame, table: str, epoch: int, partition_by=None) -> No
     w.parquet(_epoch_dir(table, epoch))
 
 
-def _latest_per_key(spark: SparkSession, table: str, key: list[str], columns: list[str]) -> DataFrame:
-    """An updatable table kept as per-batch folders: each key's row from its latest batch."""
+# Every this many batches, the sink of an updatable table also writes a snapshot of
+# its current rows, so that a read covers one snapshot and the batches after it.
+SNAPSHOT_EVERY = 100
+
+
+def _snapshot_root(table: str) -> str:
+    return f"{table}.snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, table: str, upto: int | None = None) -> int | None:
+    """The batch id of the newest complete snapshot (one with a ``_SUCCESS`` marker)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(_snapshot_root(table))
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    best = None
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("upto=")):
+            continue
+        epoch = int(name.removeprefix("upto="))
+        if upto is not None and epoch > upto:
+            continue
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")) and (best is None or epoch > best):
+            best = epoch
+    return best
+
+
+def _table_rows(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame | None:
+    """The rows an updatable table's current state is taken from, with their ``epoch``:
+    the newest complete snapshot (at or before ``upto``) and the batches after it."""
     try:
         rows = spark.read.parquet(table)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*[c for c in columns if c not in key]), "epoch").alias("r"))
-    return latest.select(*key, "r.*").select(*columns)
+            rows = None
+        else:
+            raise
+    if rows is not None and upto is not None:
+        rows = rows.where(F.col("epoch") <= upto)
+    snap = _latest_snapshot(spark, table, upto)
+    if snap is None:
+        return rows
+    base = spark.read.parquet(f"{_snapshot_root(table)}/upto={snap:012d}")
+    if rows is None:
+        return base
+    later = rows.where(F.col("epoch") > snap)
+    return base.unionByName(later.select(*[later[c].cast(base.schema[c].dataType) for c in base.columns]))
+
+
+def _latest_per_key_rows(rows: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
+    """Each key's row from its latest batch, with that batch's ``epoch``."""
+    rest = [c for c in columns if c not in key] + ["epoch"]
+    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*rest), "epoch").alias("r"))
+    return latest.select(*key, "r.*")
+
+
+def _latest_group_rows(rows: DataFrame, group: list[str]) -> DataFrame:
+    """All rows of each group's latest batch (a group is rewritten whole by each batch)."""
+    last = rows.groupBy(*group).agg(F.max("epoch").alias("_last"))
+    return rows.join(last, group, "inner").where(F.col("epoch") == F.col("_last")).drop("_last")
+
+
+def _maybe_snapshot(spark: SparkSession, table: str, epoch: int, current, every: int) -> None:
+    """After batch ``epoch``, every ``every`` batches, write the table's current rows
+    (``current(rows)``) as of that batch. A replayed batch rewrites the same snapshot;
+    a snapshot without its ``_SUCCESS`` marker is never read."""
+    if not every or (epoch + 1) % every:
+        return
+    rows = _table_rows(spark, table, upto=epoch)
+    if rows is not None:
+        current(rows).write.mode("overwrite").parquet(f"{_snapshot_root(table)}/upto={epoch:012d}")
+
+
+def _latest_per_key(spark: SparkSession, table: str, key: list[str], columns: list[str]) -> DataFrame:
+    """An updatable table kept as per-batch folders: each key's row from its latest batch."""
+    rows = _table_rows(spark, table)
+    if rows is None:
+        return None
+    return _latest_per_key_rows(rows, key, columns).select(*columns)
 
 
 # --- ingest into the log store ----------------------------------------------------------
@@ -99,11 +170,12 @@ def run_dedup(spark: SparkSession, sources: dict[int, str], out: str, checkpoint
 
 
 ERROR_WINDOW_COLUMNS = ["instrument", "system", "window_start", "n_lines", "n_err"]
+ERROR_WINDOW_KEY = ["instrument", "system", "window_start"]
 
 
 def run_error_windows(spark: SparkSession, sources: dict[int, str], table: str, checkpoint: str,
                       trigger_once: bool = True, max_files: int | None = None,
-                      late_after: str | None = None) -> StreamingQuery:
+                      late_after: str | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Lines and ERR lines per instrument, system and 10-minute window, updated per batch.
 
     By default no row is late: without a watermark each window's count stays open,
@@ -127,13 +199,15 @@ def run_error_windows(spark: SparkSession, sources: dict[int, str], table: str,
 
     def sink(batch: DataFrame, epoch: int) -> None:
         _write_epoch(batch, table, epoch)
+        _maybe_snapshot(batch.sparkSession, table, epoch,
+                        lambda r: _latest_per_key_rows(r, ERROR_WINDOW_KEY, ERROR_WINDOW_COLUMNS), snapshot_every)
 
     w = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _start(w, trigger_once)
 
 
 def read_error_windows(spark: SparkSession, table: str) -> DataFrame:
-    return _latest_per_key(spark, table, ["instrument", "system", "window_start"], ERROR_WINDOW_COLUMNS)
+    return _latest_per_key(spark, table, ERROR_WINDOW_KEY, ERROR_WINDOW_COLUMNS)
 
 
 # --- running trace status ---------------------------------------------------------------------
@@ -143,7 +217,8 @@ TRACE_STATUS_COLUMNS = [*KEY, "n_lines", "n_err", "has_timeout", "first_ts", "la
 
 
 def run_trace_status(spark: SparkSession, sources: dict[int, str], table: str, checkpoint: str,
-                     trigger_once: bool = True, max_files: int | None = None) -> StreamingQuery:
+                     trigger_once: bool = True, max_files: int | None = None,
+                     snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Per trace: distinct records, errors, timeout mentions, time span and last text."""
     lines = all_line_streams(spark, sources, max_files).dropDuplicates(RECORD)
     last_key = F.when(F.col("ts").isNotNull(), F.struct("ts", "source_rank", "line_id"))
@@ -158,6 +233,8 @@ def run_trace_status(spark: SparkSession, sources: dict[int, str], table: str, c
 
     def sink(batch: DataFrame, epoch: int) -> None:
         _write_epoch(batch, table, epoch)
+        _maybe_snapshot(batch.sparkSession, table, epoch,
+                        lambda r: _latest_per_key_rows(r, KEY, TRACE_STATUS_COLUMNS), snapshot_every)
 
     w = status.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _start(w, trigger_once)
@@ -171,7 +248,8 @@ def read_trace_status(spark: SparkSession, table: str) -> DataFrame:
 
 
 def run_command_exchanges(spark: SparkSession, sources: dict[int, str], rules: list[dict], root: str,
-                          checkpoint: str, trigger_once: bool = True, max_files: int | None = None) -> StreamingQuery:
+                          checkpoint: str, trigger_once: bool = True, max_files: int | None = None,
+                          snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Exchanges kept current as command messages arrive, late or repeated.
 
     Each batch's parsed messages are appended to a message table (keyed by batch
@@ -191,19 +269,14 @@ def run_command_exchanges(spark: SparkSession, sources: dict[int, str], rules: l
         stored = s.read.schema(batch.schema).parquet(msg_table).select(*commands.MESSAGE_COLUMNS)
         mine = stored.join(touched, commands.GROUP, "left_semi")
         _write_epoch(commands.command_exchanges(mine), ex_table, epoch)
+        _maybe_snapshot(s, ex_table, epoch, lambda r: _latest_group_rows(r, commands.GROUP), snapshot_every)
 
     w = msgs.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _start(w, trigger_once)
 
 
 def read_command_exchanges(spark: SparkSession, root: str) -> DataFrame:
-    ex_table = f"{root}/exchanges"
-    try:
-        rows = spark.read.parquet(ex_table)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    latest = rows.groupBy(*commands.GROUP).agg(F.max("epoch").alias("_last"))
-    cur = rows.join(latest, commands.GROUP, "inner").where(F.col("epoch") == F.col("_last"))
-    return cur.select(*commands.EXCHANGE_COLUMNS)
+    rows = _table_rows(spark, f"{root}/exchanges")
+    if rows is None:
+        return None
+    return _latest_group_rows(rows, commands.GROUP).select(*commands.EXCHANGE_COLUMNS)

@@ -175,3 +175,37 @@ def test_instant_round_trip_ignores_the_session_zone(spark):
         assert r["back"] == t
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_updatable_tables_read_the_same_through_snapshots(spark, inputs, tmp_path):
+    folder, src = inputs
+    win, status, ex = str(tmp_path / "w"), str(tmp_path / "s"), str(tmp_path / "e")
+    _run_in_two_parts(lambda: sj.run_error_windows(spark, src, win, str(tmp_path / "c1"), max_files=1,
+                                                   snapshot_every=1), folder)
+    _run_in_two_parts(lambda: sj.run_trace_status(spark, src, status, str(tmp_path / "c2"), max_files=1,
+                                                  snapshot_every=1), folder)
+    _run_in_two_parts(lambda: sj.run_command_exchanges(spark, src, RULES, ex, str(tmp_path / "c3"), max_files=1,
+                                                       snapshot_every=1), folder)
+    for table in (win, status, ex + "/exchanges"):
+        assert os.path.isdir(table + ".snapshots")
+    got = sj.read_error_windows(spark, win)
+    assert _rows(got) == _rows(_exact_windows(spark, folder), got.columns)
+    rows = {r["trace_id"]: r for r in sj.read_trace_status(spark, status).collect()}
+    assert rows[0]["n_lines"] == 7 and rows[1]["n_lines"] == 1
+    got = sj.read_command_exchanges(spark, ex)
+    want = commands.command_exchanges(commands.command_messages(_batch_lines(spark, folder), RULES))
+    assert _rows(got) == _rows(want, got.columns)
+
+
+def test_snapshot_without_success_marker_is_ignored(spark, tmp_path):
+    table = str(tmp_path / "t")
+    rows = spark.createDataFrame([(1, "a")], "k int, v string")
+    sj._write_epoch(rows, table, 0)
+    sj._write_epoch(spark.createDataFrame([(1, "b")], "k int, v string"), table, 1)
+    # a snapshot whose write did not finish: no _SUCCESS marker
+    broken = tmp_path / "t.snapshots" / "upto=000000000001"
+    broken.mkdir(parents=True)
+    (broken / "part-0.parquet").write_bytes(b"not parquet")
+    assert sj._latest_snapshot(spark, table) is None
+    (r,) = sj._latest_per_key(spark, table, ["k"], ["k", "v"]).collect()
+    assert r["v"] == "b"
