@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -145,9 +145,17 @@ def renamed_observations(obs: DataFrame) -> DataFrame:
 
 def split_observations(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows with a complete, unique key; every copy of a row whose key has a null part or
-    occurs more than once). The key count is a window over the key, which for a
-    unique key is one row per group."""
-    counted = obs.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*KEY)))
+    occurs more than once).
+
+    Keys are counted with a grouped aggregation (map-side partial counts, so a key
+    repeated in many rows is one row per task before the shuffle) and the counts are
+    joined back null-safely. A heavily repeated key is then one skewed join
+    partition, which adaptive execution splits across tasks, rather than one window
+    group sorted and buffered by a single task."""
+    counts = obs.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.select(*[F.col(c).alias(f"_k_{c}") for c in KEY], "_n")
+    on = [obs[c].eqNullSafe(counts[f"_k_{c}"]) for c in KEY]
+    counted = obs.join(counts, on, "inner").drop(*[f"_k_{c}" for c in KEY])
     bad_key = F.col("trace_id").isNull() | F.col("instrument").isNull() | F.col("period").isNull()
     bad = bad_key | (F.col("_n") > 1)
     good = counted.where(~bad).drop("_n")
