@@ -450,3 +450,30 @@ def command_graph_edges(filled: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "no_reply").alias("n_no_reply"),
         F.max("duration_s").alias("max_reply_s"),
     )
+
+
+def command_outcomes(filled: DataFrame, obs: DataFrame) -> DataFrame:
+    """Per instrument and command: the traces that exchanged it, how many of their
+    observations ended in error, how many had a failed exchange of it, how many both,
+    and the error share among the traces whose outcome is known.
+
+    Exchanges are first reduced to one row per (trace, command) with map-side partial
+    aggregation; the observations (copies of a key are identical, so one per key is
+    kept) are joined on the trace key, and the counts are a second partial
+    aggregation."""
+    per_trace = filled.groupBy(*KEY, "command").agg(F.bool_or(F.col("status") == "failed").alias("_failed"))
+    outcome = obs.select(*KEY, F.col("ERROR").alias("_error")).dropDuplicates(KEY)
+    j = per_trace.join(outcome, KEY, "left")
+    known = F.count_if(F.col("_error").isNotNull())
+    g = j.groupBy("instrument", "command").agg(
+        F.count(F.lit(1)).alias("n_traces"),
+        F.count_if(F.col("_error")).alias("n_error_traces"),
+        F.count_if(F.col("_failed")).alias("n_failed_traces"),
+        F.count_if(F.col("_failed") & F.col("_error")).alias("n_failed_error_traces"),
+        known.alias("_known"),
+    )
+    share = F.when(F.col("_known") > 0, F.col("n_error_traces") / F.col("_known"))
+    return g.select(
+        "instrument", "command", "n_traces", "n_error_traces", "n_failed_traces", "n_failed_error_traces",
+        share.alias("error_share"),
+    )

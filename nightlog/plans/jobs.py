@@ -293,6 +293,11 @@ def command_graph_edges(spark: SparkSession, base: str) -> DataFrame:
     return commands.command_graph_edges(_flow(spark, base).filled())
 
 
+def command_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Per instrument and command, how often the traces that used it ended in error."""
+    return commands.command_outcomes(_flow(spark, base).filled(), read_observations(spark, base))
+
+
 def command_sequence_diagram(spark: SparkSession, base: str) -> DataFrame:
     """End to end: messages, exchanges, filled gaps and arrows, each written as a table."""
     run = new_run_dir(spark, "sequence_diagram")

@@ -134,3 +134,26 @@ def test_graph_edges_count_each_sender_receiver_pair(spark, base):
     assert edges[("ISS", "AT3")]["max_reply_s"] == pytest.approx(1.5)
     assert edges[("ISS", "DL")]["n_failed"] == 1 and edges[("MATISSE", "iss")]["n_no_reply"] == 1
     assert sum(r["n_exchanges"] for r in edges.values()) == 4
+
+
+def test_command_outcomes_join_traces_to_observation_errors(spark):
+    filled = spark.createDataFrame(
+        [
+            ("I", "p", 1, "SETUP", 1, "failed"),
+            ("I", "p", 1, "SETUP", 2, "ok"),
+            ("I", "p", 2, "SETUP", 1, "ok"),
+            ("I", "p", 3, "SETUP", 1, "failed"),  # trace 3 has no observation
+            ("I", "p", 2, "PRESET", 1, "no_reply"),
+        ],
+        "instrument string, period string, trace_id long, command string, exchange_no int, status string",
+    )
+    obs = spark.createDataFrame(
+        [("I", "p", 1, True), ("I", "p", 1, True), ("I", "p", 2, False)],  # trace 1 listed twice (a copy)
+        "instrument string, period string, trace_id long, ERROR boolean",
+    )
+    rows = {r["command"]: r for r in commands.command_outcomes(filled, obs).collect()}
+    setup = rows["SETUP"]
+    assert (setup["n_traces"], setup["n_error_traces"], setup["n_failed_traces"], setup["n_failed_error_traces"]) == (
+        3, 1, 2, 1)
+    assert setup["error_share"] == pytest.approx(0.5)
+    assert rows["PRESET"]["n_error_traces"] == 0 and rows["PRESET"]["error_share"] == 0.0
