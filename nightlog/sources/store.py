@@ -84,6 +84,9 @@ def stored_slices(spark: SparkSession, store: str) -> DataFrame:
 
 
 MAX_SLICES = 100_000
+# Up to this many missing datasets become one filter that reaches the scan; more
+# are a broadcast semi-join (the list is bounded by MAX_SLICES).
+FILTER_SLICES = 64
 
 
 def ingest_log_store(spark: SparkSession, base: str, store: str, tables=LOG_TABLES) -> int:
@@ -109,8 +112,13 @@ def ingest_log_store(spark: SparkSession, base: str, store: str, tables=LOG_TABL
         if not missing:
             continue
         n_written += len(missing)
-        cond = reduce(lambda a, b: a | b, [(F.col("instrument") == i) & (F.col("period") == p) for i, p in missing])
-        todo.append(read_raw_lines(spark, base, t).where(cond))
+        raw = read_raw_lines(spark, base, t)
+        if len(missing) <= FILTER_SLICES:
+            cond = reduce(lambda a, b: a | b, [(F.col("instrument") == i) & (F.col("period") == p) for i, p in missing])
+            todo.append(raw.where(cond))
+        else:
+            wanted = spark.createDataFrame(missing, "instrument string, period string")
+            todo.append(raw.join(F.broadcast(wanted), ["instrument", "period"], "left_semi"))
     if not todo:
         return 0
     rows = reduce(lambda a, b: a.unionByName(b), todo)

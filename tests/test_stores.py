@@ -80,3 +80,13 @@ def test_observation_store_quarantine_and_rerun(spark, tmp_path):
     bad = spark.read.parquet(q).collect()
     assert sorted(r["reason"] for r in bad) == ["null_key", "null_key", "repeated_key", "repeated_key", "repeated_key", "repeated_key"][:len(bad)]
     assert len({(r["trace_id"], r["START"]) for r in bad}) == 3
+
+
+def test_many_missing_slices_use_the_semi_join(spark, base, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "FILTER_SLICES", 0)
+    s = str(tmp_path / "store")
+    assert store.ingest_log_store(spark, base, s) == 2
+    assert store.ingest_log_store(spark, base, s) == 0
+    rows = store.read_log_store(spark, s).collect()
+    assert sorted((r["source_rank"], r["line_id"], r["logtext"]) for r in rows) == [
+        (0, 1, "a"), (0, 1, "a"), (0, 2, " b\t"), (1, 1, None)]
