@@ -65,3 +65,19 @@ def test_spread_keeps_many_split_and_streaming_frames(spark):
     assert spread(few).rdd.getNumPartitions() == slots
     stream = spark.readStream.format("rate").load()
     assert spread(stream) is stream
+
+
+def test_top_k_reports_limit_before_the_shuffle(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from nightlog.operators import models
+
+    lines = read_all_lines(spark, small_dir)
+    model = spark.createDataFrame(
+        [(True, "a", -1.0), (False, "a", -2.0), (True, None, -0.5), (False, None, -0.9)],
+        "is_error boolean, token string, log_prob double",
+    )
+    for df in (text.top_error_messages(lines, 10), models.nb_top_tokens(model, 5)):
+        plan = _plan(df.where(F.lit(True)))
+        partial = [ln for ln in plan.splitlines() if "WindowGroupLimit" in ln]
+        assert len(partial) == 2, plan
