@@ -44,14 +44,19 @@ def flag_timeout(lines: DataFrame) -> DataFrame:
 
 
 def trace_viewer(lines: DataFrame, instrument: str, period: str, trace_id: int) -> DataFrame:
-    """One trace's lines with their positions in the whole dataset's timeline."""
+    """One trace's lines with their positions in the whole dataset's timeline.
+
+    Every line of the dataset is numbered, but only the order key travels through
+    the numbering's shuffle and checkpoint: the displayed columns ride along as one
+    struct that is null outside the chosen trace, so the dataset's texts are not moved.
+    """
     dataset = lines.where((F.col("instrument") == instrument) & (F.col("period") == period))
-    numbered = dense_positions(dataset.select("ts", "source_rank", "line_id", "trace_id", "system",
-                                              "procid", "logtext", *DATASET),
-                               DATASET, timeline_order())
-    return flag_timeout(numbered.where(F.col("trace_id") == trace_id)).select(
-        "position", "ts", "system", "procid", "logtext", "has_timeout"
-    )
+    chosen = F.col("trace_id") == trace_id
+    shown = F.when(chosen, F.struct("system", "procid", "logtext")).alias("_shown")
+    keys = dataset.select("ts", "source_rank", "line_id", "trace_id", *DATASET, shown)
+    numbered = dense_positions(keys, DATASET, timeline_order())
+    rows = numbered.where(chosen).select("position", "ts", "_shown.*")
+    return flag_timeout(rows).select("position", "ts", "system", "procid", "logtext", "has_timeout")
 
 
 def search_logs(lines: DataFrame, pattern: str = "command", regex: bool = False) -> DataFrame:
