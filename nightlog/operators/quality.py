@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightlog.functions.time import epoch_seconds, seconds_between
-from nightlog.operators.scans import Scan, run_split
+from nightlog.operators.scans import Scan, find_hot, run_split
 from nightlog.schema import DATASET, KEY, RECORD
 
 # Chunks of a hot group: blocks of record numbers, or seconds of log time.
@@ -35,15 +35,20 @@ def distinct_records(lines: DataFrame) -> DataFrame:
 def late_line_report(lines: DataFrame, threshold_s: float = 600.0, hot_rows: int | None = None) -> DataFrame:
     """Records logged more than ``threshold_s`` before some earlier-numbered record of the
     same table and trace, i.e. written to the file late."""
-    recs = distinct_records(lines.select(*RECORD, *KEY, "ts"))
+    raw = lines.select(*RECORD, *KEY, "ts")
+    recs = distinct_records(raw)
     group = ["source_rank", *KEY]
+    # Copies only make a group larger, so the groups that are hot before removing
+    # copies include every group hot after it: counting them on the raw rows is a
+    # partial aggregation and spares a second de-duplication shuffle.
+    hot = find_hot(raw, group, hot_rows)
 
     def build(df: DataFrame, hot: bool) -> DataFrame:
         chunk = F.floor(F.col("line_id") / LINE_CHUNK) if hot else None
         scan = Scan(group, [F.col("line_id")], F.struct("line_id"), chunk)
         return scan.max_before(scan.with_chunk(df), "ts", "_prior_max")
 
-    late = run_split(recs, group, build, hot_rows)
+    late = run_split(recs, group, build, hot_rows, hot)
     late = late.withColumn("lateness_s", seconds_between(F.col("ts"), F.col("_prior_max")))
     return late.where(F.col("ts").isNotNull() & (F.col("lateness_s") > threshold_s)).select(
         *RECORD, *KEY, "ts", "lateness_s"
@@ -120,8 +125,9 @@ def keyword_latest_values(lines: DataFrame, hot_rows: int | None = None) -> Data
         & (F.col("keywname") != "")
         & F.col("ts").isNotNull()
     ).select(*RECORD, *KEY, "ts", "keywname", "keywvalue")
-    ev = distinct_records(ev)
     group = [*KEY, "keywname"]
+    hot = find_hot(ev, group, hot_rows)  # on the rows with copies: see late_line_report
+    ev = distinct_records(ev)
     order = [F.col("ts"), F.col("source_rank"), F.col("line_id")]
     key = F.struct("ts", "source_rank", "line_id")
 
@@ -130,7 +136,7 @@ def keyword_latest_values(lines: DataFrame, hot_rows: int | None = None) -> Data
         scan = Scan(group, order, key, chunk)
         return scan.previous(scan.with_chunk(df), ["keywvalue", "line_id"])
 
-    ev = run_split(ev, group, build, hot_rows)
+    ev = run_split(ev, group, build, hot_rows, hot)
     changed = (
         F.when(F.col("_prev_line_id").isNull(), F.lit(0))
         .when(F.col("_prev_keywvalue").eqNullSafe(F.col("keywvalue")), 0)
