@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from nightlog.llm.bytes_of_text import mix, pieces, shingles, words
 from nightlog.llm.components import components
 from nightlog.llm.signature_tree import links
-from nightlog.llm.tables import stored, texts
+from nightlog.llm.tables import filter_of, may_hold, stored, texts
 from nightlog.operators.partitioning import spread
 
 BANDS, ROWS = 50, 5
@@ -73,6 +73,28 @@ def _describe(size: int):
     return run
 
 
+def _shared_keys(flags: np.ndarray):
+    """Nodes and those of their keys that other nodes may have too."""
+    def run(batches):
+        for batch in batches:
+            nodes = np.repeat(batch.column(0).to_numpy(), BANDS)
+            keys = batch.column(1).flatten().to_numpy()
+            kept = may_hold(flags, keys)
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[kept]), pa.array(keys[kept])], names=["node", "key"])
+
+    return run
+
+
+def _likely(flags: np.ndarray):
+    """Documents that may be in a neighbourhood."""
+    def run(batches):
+        for batch in batches:
+            known = batch.column(0).is_valid().to_numpy(zero_copy_only=False)
+            yield batch.filter(pa.array(known & may_hold(flags, batch.column(0).fill_null(0).to_numpy())))
+
+    return run
+
+
 def _sets(size: int):
     def run(batches):
         for whole in batches:
@@ -138,12 +160,15 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, block:
 
     keys = classes.select("node", F.explode("keys").alias("key"))
     hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last")
-    near = components(keys.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    hubs = stored(hubs, "hubs")
+    shared = classes.select("node", "keys").mapInArrow(_shared_keys(filter_of(hubs, F.col("key"))), "node bigint, key bigint")
+    near = components(shared.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")))
     near = near.withColumnRenamed("component", "near")
 
     members = near.join(classes.select("node"), "node", "left_semi")
     sizes = members.groupBy("near").agg(F.ceil(F.count("*") / block).cast("long").alias("blocks"))
-    wanted = source.join(members, source["doc_id"] == members["node"]).select("doc_id", "text", "near")
+    likely = source.mapInArrow(_likely(filter_of(members, F.col("node"))), "doc_id bigint, text string")
+    wanted = likely.join(members, F.col("doc_id") == F.col("node")).select("doc_id", "text", "near")
     sets = stored(wanted.mapInArrow(_sets(size), "node bigint, near bigint, elements binary")
                   .where(F.length("elements") > 0).join(sizes, "near"), "sets")
     linked = stored(_in_blocks(sets, 0, percent), "links")

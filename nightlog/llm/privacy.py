@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightlog.llm.tables import stored, texts
+from nightlog.llm.tables import filter_of, may_hold, stored, texts
 from nightlog.operators.partitioning import spread
 
 KINDS = ("email", "ip", "card", "phone")
@@ -32,7 +32,6 @@ TERM = "term"
 
 #: Words on either side of an entity that may reveal it.
 REACH = 6
-FILTER_BITS = 1 << 22
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
@@ -114,20 +113,14 @@ def _find(batches):
 
 
 def _filter(terms: DataFrame) -> np.ndarray:
-    """A table of ``FILTER_BITS`` flags, set where the hash of a term falls."""
-    bit = F.pmod(F.crc32(F.encode("term", "utf-8")), F.lit(FILTER_BITS))
-    rows = terms.select(bit.alias("bit")).groupBy(F.expr("bitmap_bucket_number(bit)").alias("bucket")).agg(
-        F.expr("bitmap_construct_agg(bitmap_bit_position(bit))").alias("bits")).collect()
-    flags = np.zeros(FILTER_BITS + (1 << 16), bool)
-    for row in rows:
-        bits = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
-        first = (row.bucket - 1) * len(bits) + 1
-        flags[np.flatnonzero(bits) + first] = True
-    return flags
+    return filter_of(terms, F.crc32(F.encode("term", "utf-8")))
 
 
-def _may_be(flags: np.ndarray, words: set[str]) -> list[str]:
-    return [w for w in words if flags[crc32(w.encode()) % FILTER_BITS]]
+def _may_be(flags: np.ndarray, words: list[str]) -> list[str]:
+    if not words:
+        return []
+    kept = may_hold(flags, np.fromiter((crc32(w.encode()) for w in words), np.int64, len(words)))
+    return [words[i] for i in np.flatnonzero(kept)]
 
 
 def _count(flags: np.ndarray):
@@ -138,7 +131,7 @@ def _count(flags: np.ndarray):
                 words = _WORD.findall(text.lower())
                 total += len(words)
                 seen = Counter(words)
-                counts.update({w: seen[w] for w in _may_be(flags, seen)})
+                counts.update({w: seen[w] for w in _may_be(flags, list(seen))})
                 if len(counts) > 200_000:
                     yield pa.RecordBatch.from_pydict({"term": list(counts), "n": list(counts.values())})
                     counts = Counter()
@@ -171,7 +164,7 @@ def _occurrences(flags: np.ndarray):
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                words = set(_may_be(flags, set(_WORD.findall(text.lower()))))
+                words = set(_may_be(flags, list(set(_WORD.findall(text.lower())))))
                 places = {w: [] for w in words}
                 for match in _WORD.finditer(text) if words else ():
                     if (word := match[0].lower()) in places:

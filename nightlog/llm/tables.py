@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,3 +35,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def spans_text(spans: Column) -> Column:
     """Comma-joined ``kind:start:end`` of an array of spans, in the array's order."""
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+
+#: Flags in a filter: 2 MB, whatever the number of rows.
+FILTER_BITS = 1 << 24
+
+
+def filter_of(df: DataFrame, value: Column) -> np.ndarray:
+    """A table of flags, set at the low bits of every ``value`` (bigint) of ``df``.
+
+    Tasks test values with :func:`may_hold` before a join, so that rows without a partner are
+    not shuffled. Wrong positives are possible, and frequent for very many values: the join
+    still decides.
+    """
+    flags = np.zeros(FILTER_BITS // 8, np.uint8)
+    bits = df.select(value.bitwiseAND(FILTER_BITS - 1).alias("bit"))
+    for row in bits.groupBy(F.expr("bit div 32768").alias("bucket")).agg(
+            F.expr("bitmap_construct_agg(bit % 32768)").alias("bits")).collect():
+        flags[row.bucket * 4096: (row.bucket + 1) * 4096] = np.frombuffer(row.bits, np.uint8)
+    return flags
+
+
+def may_hold(flags: np.ndarray, values: np.ndarray) -> np.ndarray:
+    bits = values.astype(np.int64) & (FILTER_BITS - 1)
+    return (flags[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1 == 1
