@@ -34,7 +34,7 @@ from nightlog.operators.partitioning import spread
 SPAN = 6
 DECAY = 0.7
 #: Letter classes, and entries of the table into which subsequences are hashed.
-CLASSES, ENTRIES = 32, 1 << 16
+CLASSES, ENTRIES = 32, 1 << 15
 SENTENCE = r"[.!?\n]+\s*"
 
 #: Word types used for training, and landmarks among them.
@@ -88,7 +88,7 @@ def _subsequences(letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray,
     wide = letters.astype(np.uint32)
     for i, j, k in _GAPS:
         four = ((wide[:n] * CLASSES + wide[i: n + i]) * CLASSES + wide[j: n + j]) * CLASSES + wide[k: n + k]
-        yield (four * np.uint32(0x9E3779B1)) >> np.uint32(16), borders[k - 1: n + k - 1] == borders[:n], DECAY ** (k - 3)
+        yield (four * np.uint32(0x9E3779B1)) >> np.uint32(17), borders[k - 1: n + k - 1] == borders[:n], DECAY ** (k - 3)
 
 
 def word_values(letters: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -127,7 +127,8 @@ def _features(words: list[str]) -> np.ndarray:
     for entry, inside, decay in _subsequences(letters):
         np.add.at(out, (row[inside], entry[inside]), decay)
         norm += np.bincount(row, inside * decay * decay, minlength=len(words))
-    return out / np.sqrt(np.maximum(norm, 1))[:, None]
+    out /= np.sqrt(np.maximum(norm, 1))[:, None].astype(np.float32)
+    return out
 
 
 def _svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, steps: int = 100) -> np.ndarray:
@@ -156,7 +157,8 @@ def fit_weights(toxic: list[str], clean: list[str]) -> np.ndarray:
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
     kept = values > 1e-5 * values.max()
     project = landmarks.T @ (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)
-    x = np.vstack([_features(words[at: at + 500]) @ project for at in range(0, len(words), 500)])
+    x = np.vstack([_features(words[at: at + 200]) @ project for at in range(0, len(words), 200)])
+    del landmarks
     y = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
     w = _svm(x.astype(float), y, np.full(len(words), COST))
     return (project @ w[:-1].astype(np.float32)).astype(np.float32)
