@@ -18,6 +18,9 @@ from nightlog.llm.tokens import default_folder
 #: Documents with this score count as toxic.
 TOXIC = 0.7
 
+#: Labelled documents that a classifier learns from at most.
+TRAINING_ROWS = 20_000
+
 #: Wanted shares of the training mix: languages, with little text of low quality.
 TARGETS = {"en good": 0.60, "de good": 0.13, "fr good": 0.13, "es good": 0.09,
            "en poor": 0.02, "de poor": 0.01, "fr poor": 0.01, "es poor": 0.01}
@@ -49,10 +52,19 @@ def unrepeated_text(spark: SparkSession, base: str) -> DataFrame:
     return remove_repeated(read_table(spark, base, "documents"))
 
 
+def labelled(spark: SparkSession, base: str, label: str, kept: Column | None = None) -> DataFrame:
+    """Documents with their ``label``, for at most ``TRAINING_ROWS`` labelled rows, drawn by a
+    hash of ``doc_id``. So few labels are broadcast, and documents without one are not moved."""
+    labels = read_table(spark, base, "labels").select("doc_id", label).where(F.col(label).isNotNull())
+    if kept is not None:
+        labels = labels.where(kept)
+    labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
+    return read_table(spark, base, "documents").select("doc_id", "text", "lang").join(F.broadcast(labels), "doc_id")
+
+
 def labelled_for_training(spark: SparkSession, base: str) -> DataFrame:
     """Documents with toxicity labels, without the third that is held out for evaluation."""
-    labels = read_table(spark, base, "labels").select("doc_id", "toxic").where(~held_out())
-    return read_table(spark, base, "documents").select("doc_id", "text").join(labels, "doc_id")
+    return labelled(spark, base, "toxic", ~held_out())
 
 
 def held_out() -> Column:
@@ -86,9 +98,7 @@ def near_copies(spark: SparkSession, base: str) -> DataFrame:
 
 def labelled_domains(spark: SparkSession, base: str) -> DataFrame:
     """Labelled documents with their domain: language and quality."""
-    labels = read_table(spark, base, "labels").where("quality is not null").select("doc_id", "quality")
-    docs = read_table(spark, base, "documents").select("doc_id", "text", "lang").join(labels, "doc_id")
-    return docs.select("text", F.concat("lang", F.when(F.col("quality") == 1, " good").otherwise(" poor")).alias("domain"))
+    return labelled(spark, base, "quality").select("text", F.concat("lang", F.when(F.col("quality") == 1, " good").otherwise(" poor")).alias("domain"))
 
 
 def mixture_rates(spark: SparkSession, base: str) -> DataFrame:
