@@ -19,17 +19,3 @@ def epoch_seconds(col) -> Column:
     """Whole seconds since 1970-01-01 00:00 of a zone-less timestamp (no zone shift)."""
     origin = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_diff("SECOND", origin, _c(col))
-
-
-def as_instant(col) -> Column:
-    """The zone-less timestamp read as UTC, as an instant (``timestamp``): the type a
-    streaming watermark needs, with window boundaries that do not move with the
-    session time zone."""
-    origin = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", origin, _c(col)))
-
-
-def from_instant(col) -> Column:
-    """The inverse of :func:`as_instant`: the instant's UTC wall-clock time, zone-less."""
-    origin = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_c(col)), origin)

@@ -18,7 +18,6 @@ from nightlog.operators.partitioning import with_spread_columns
 from nightlog.operators.scans import Scan, find_hot, run_split
 from nightlog.schema import DATASET, KEY, RECORD
 
-MAX_RULES = 1000
 EXCHANGE_GAP_S = 60.0
 ROUTE_GAP_S = 60.0
 
@@ -43,20 +42,19 @@ FILLED_COLUMNS = [
 
 
 def load_rules(rules: DataFrame) -> list[dict]:
-    """The rules in priority order, as plain values. Raises if the table is too large to
-    be a grammar."""
-    rows = rules.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"command_rules has more than {MAX_RULES} rows")
-    return [r.asDict() for r in sorted(rows, key=lambda r: r["priority"])]
+    """The rules in priority order, as plain values."""
+    return [r.asDict() for r in sorted(rules.collect(), key=lambda r: r["priority"])]
 
 
 def _group(text: Column, pattern: str, idx: int) -> Column:
-    """Text captured by group ``idx`` of the first match; null for group 0 or no capture."""
+    """Text captured by group ``idx`` of the first match; null for group 0 or a group that
+    took no part. Spark gives an empty text for both an empty capture and none: only after
+    an empty capture does a reference to the group match at the same place."""
     if not idx:
         return F.lit(None).cast("string")
     got = F.regexp_extract(text, pattern, idx)
-    return F.when(got != "", got)
+    again = F.regexp_instr(text, F.lit(f"(?>{pattern})\\{idx}"))
+    return F.when((got != "") | (again == F.regexp_instr(text, F.lit(pattern))), got)
 
 
 def command_messages(lines: DataFrame, rules: DataFrame | list[dict]) -> DataFrame:
@@ -66,7 +64,10 @@ def command_messages(lines: DataFrame, rules: DataFrame | list[dict]) -> DataFra
     rule_list = rules if isinstance(rules, list) else load_rules(rules)
     text = F.col("logtext")
     if not rule_list:
-        return lines.limit(0).select(*[F.lit(None).alias(c) for c in MESSAGE_COLUMNS])
+        kinds = {"rule_id": "bigint", "phase": "int", "command": "string", "peer": "string", "params": "string",
+                 "failed": "boolean"}
+        return lines.where(F.lit(False)).select(*[
+            F.lit(None).cast(kinds[c]).alias(c) if c in kinds else F.col(c) for c in MESSAGE_COLUMNS])
     pick = F.coalesce(*[F.when(text.rlike(r["pattern"]), F.lit(i)) for i, r in enumerate(rule_list)])
     tagged = with_spread_columns(lines.where(text.isNotNull()), _rule=pick).where(F.col("_rule").isNotNull())
 

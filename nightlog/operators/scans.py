@@ -10,8 +10,7 @@ decreases along the group's order (a time bucket, or a block of record or exchan
 numbers). Rows are windowed per (group, chunk), and each chunk takes a carry from
 the chunks before it in its group: one summary row per (group, chunk), then a
 window over those summaries. Groups below the threshold keep the ordinary window
-plan. The list of hot groups holds at most ``rows / hot_rows`` keys, so it is
-collected and broadcast.
+plan. The keys of hot groups stay a table, which is joined to the rows.
 """
 
 from __future__ import annotations
@@ -21,9 +20,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightlog.session import checkpoint_root
+
 HOT_ROWS_CONF = "spark.nightlog.hotGroupRows"
 DEFAULT_HOT_ROWS = 1 << 22
-MAX_HOT_GROUPS = 1_000_000
 
 
 def hot_rows_setting(df: DataFrame, hot_rows: int | None) -> int:
@@ -32,18 +32,16 @@ def hot_rows_setting(df: DataFrame, hot_rows: int | None) -> int:
     return int(df.sparkSession.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
 
 
-def find_hot(df: DataFrame, group_cols: list[str], hot_rows: int | None = None) -> list[tuple]:
-    """Keys of the groups with more than ``hot_rows`` rows (at most rows / hot_rows of them)."""
+def find_hot(df: DataFrame, group_cols: list[str], hot_rows: int | None = None) -> DataFrame:
+    """Keys of the groups with more than ``hot_rows`` rows, counted once and kept."""
+    checkpoint_root(df.sparkSession)
     limit = hot_rows_setting(df, hot_rows)
     sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    hot = sizes.where(F.col("_n") > limit).select(*group_cols).limit(MAX_HOT_GROUPS + 1).collect()
-    if len(hot) > MAX_HOT_GROUPS:
-        raise ValueError(f"more than {MAX_HOT_GROUPS} groups exceed {limit} rows; raise {HOT_ROWS_CONF}")
-    return [tuple(r) for r in hot]
+    return sizes.where(F.col("_n") > limit).select(*group_cols, F.lit(True).alias("_hot")).checkpoint()
 
 
 def split_hot(
-    df: DataFrame, group_cols: list[str], hot_rows: int | None = None, hot: list[tuple] | None = None
+    df: DataFrame, group_cols: list[str], hot_rows: int | None = None, hot: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """(rows of ordinary groups, rows of hot groups or None when no group is hot).
 
@@ -51,10 +49,9 @@ def split_hot(
     the same groups."""
     if hot is None:
         hot = find_hot(df, group_cols, hot_rows)
-    if not hot:
+    if hot.isEmpty():
         return df, None
-    keys = df.sparkSession.createDataFrame(hot, df.select(*group_cols).schema).withColumn("_hot", F.lit(True))
-    tagged = df.join(F.broadcast(keys), group_cols, "left")
+    tagged = df.join(hot, group_cols, "left")
     normal = tagged.where(F.col("_hot").isNull()).drop("_hot")
     big = tagged.where(F.col("_hot")).drop("_hot")
     return normal, big
@@ -131,7 +128,7 @@ class Scan:
 
 
 def run_split(df: DataFrame, group_cols: list[str], build, hot_rows: int | None = None,
-              hot: list[tuple] | None = None) -> DataFrame:
+              hot: DataFrame | None = None) -> DataFrame:
     """``build(frame, hot)`` on the ordinary groups (hot=False) and, if any, on the hot
     groups (hot=True), then stacked. ``build`` chooses a :class:`Scan` with or without
     a chunk column accordingly."""

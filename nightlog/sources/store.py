@@ -10,6 +10,7 @@ table twice leaves the store as it was.
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,53 +73,48 @@ def read_log_store(spark: SparkSession, store: str) -> DataFrame:
 
 
 def stored_slices(spark: SparkSession, store: str) -> DataFrame:
-    """(instrument, period, source_rank) slices present in the store, from its folder names."""
+    """(instrument, period, source_rank) slices present in the store, from its folder names,
+    in which Spark writes signs such as ``:`` as ``%3A``."""
     rows = []
     for inst in _list_dirs(spark, store):
         if not inst.startswith("instrument="):
             continue
         for per in _list_dirs(spark, f"{store}/{inst}"):
             for src in _list_dirs(spark, f"{store}/{inst}/{per}"):
-                rows.append((inst.split("=", 1)[1], per.split("=", 1)[1], int(src.split("=", 1)[1])))
+                rows.append((unquote(inst.split("=", 1)[1]), unquote(per.split("=", 1)[1]), int(src.split("=", 1)[1])))
     return spark.createDataFrame(rows, "instrument string, period string, source_rank int")
 
 
-MAX_SLICES = 100_000
-# Up to this many missing datasets become one filter that reaches the scan; more
-# are a broadcast semi-join (the list is bounded by MAX_SLICES).
+# Up to this many missing datasets become one filter that reaches the scan; more are a
+# semi-join.
 FILTER_SLICES = 64
 
 
 def ingest_log_store(spark: SparkSession, base: str, store: str, tables=LOG_TABLES) -> int:
     """Add to ``store`` every (dataset, source) slice of the raw tables that it lacks.
 
-    Only the dataset columns of the raw tables are scanned to find the slices; the
-    missing ones (a list bounded by datasets x sources, size-checked) become a scan
-    filter, so stored slices are not read again. Returns the number of slices
-    written; 0 means nothing was written.
+    Only the dataset columns of the raw tables are scanned to find the slices; a few
+    missing ones become a scan filter, so stored slices are not read again. Returns the
+    number of slices written; 0 means nothing was written.
     """
-    have = {tuple(r) for r in stored_slices(spark, store).collect()}
+    have = stored_slices(spark, store)
+    keys = ["instrument", "period"]
     todo = []
     n_written = 0
     for t in tables:
-        rank = SOURCE_RANK[t]
-        slices = (
-            spark.read.parquet(table_path(base, t)).select("instrument", "period").distinct()
-            .limit(MAX_SLICES + 1).collect()
-        )
-        if len(slices) > MAX_SLICES:
-            raise ValueError(f"{t}: more than {MAX_SLICES} datasets")
-        missing = [(i, p) for i, p in slices if (i, p, rank) not in have]
-        if not missing:
+        slices = spark.read.parquet(table_path(base, t)).select(*keys).distinct()
+        missing = slices.join(have.where(F.col("source_rank") == SOURCE_RANK[t]), keys, "left_anti")
+        some = missing.limit(FILTER_SLICES + 1).collect()
+        if not some:
             continue
-        n_written += len(missing)
         raw = read_raw_lines(spark, base, t)
-        if len(missing) <= FILTER_SLICES:
-            cond = reduce(lambda a, b: a | b, [(F.col("instrument") == i) & (F.col("period") == p) for i, p in missing])
+        if len(some) <= FILTER_SLICES:
+            n_written += len(some)
+            cond = reduce(lambda a, b: a | b, [(F.col("instrument") == i) & (F.col("period") == p) for i, p in some])
             todo.append(raw.where(cond))
         else:
-            wanted = spark.createDataFrame(missing, "instrument string, period string")
-            todo.append(raw.join(F.broadcast(wanted), ["instrument", "period"], "left_semi"))
+            n_written += missing.count()
+            todo.append(raw.join(missing, keys, "left_semi"))
     if not todo:
         return 0
     rows = reduce(lambda a, b: a.unionByName(b), todo)
@@ -188,12 +184,15 @@ def ingest_observations(spark: SparkSession, base: str, store: str, quarantine:
     """Merge the observation table into ``store`` by key; quarantine bad keys.
 
     Returns the version now current. A new version is written only when the load
-    adds or changes a row.
+    adds or changes a row, and the quarantine gets only rows that it lacks.
     """
     raw = spark.read.parquet(table_path(base, "observations"))
     obs = conform(raw, OBSERVATION_SCHEMA, "observations")
     good, bad = split_observations(obs)
-    bad.write.mode("append").parquet(quarantine)
+    if _exists(spark, quarantine):
+        bad = bad.exceptAll(spark.read.schema(bad.schema).parquet(quarantine))
+    if not bad.isEmpty():
+        bad.write.mode("append").parquet(quarantine)
     new = renamed_observations(good)
     versions = _versions(spark, store)
     current = read_observation_store(spark, store)

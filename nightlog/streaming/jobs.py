@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nightlog.functions.text import mentions_timeout
-from nightlog.functions.time import as_instant, from_instant
 from nightlog.operators import commands
 from nightlog.schema import KEY, RECORD
 from nightlog.sources.store import STORE_COLUMNS
@@ -142,26 +141,13 @@ def read_ingested(spark: SparkSession, store: str, like: DataFrame) -> DataFrame
 
 
 def run_dedup(spark: SparkSession, sources: dict[int, str], out: str, checkpoint: str,
-              trigger_once: bool = True, max_files: int | None = None,
-              copies_within: str | None = None) -> StreamingQuery:
+              trigger_once: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Keep the first arrival of each record (source_rank, line_id).
 
-    By default copies may arrive arbitrarily far apart, so no watermark bounds the
-    state: it holds one key per record seen (use the RocksDB state store for large
-    volumes). ``copies_within`` (for example ``"2 hours"``) promises that copies of a
-    record carry log times at most that far apart and arrive before the watermark
-    passes them; each key is then dropped from the state once the watermark passes
-    its time plus that delay, so the state stays bounded on an endless stream. Rows
-    without a time cannot be watermarked and are de-duplicated without a bound.
+    Copies may arrive arbitrarily far apart, so the state holds one key per record seen:
+    use the RocksDB state store for large volumes.
     """
-    lines = all_line_streams(spark, sources, max_files).select(*DEDUP_COLUMNS)
-    if copies_within:
-        timed = lines.where(F.col("ts").isNotNull()).withColumn("_event", as_instant("ts"))
-        timed = timed.withWatermark("_event", copies_within).dropDuplicatesWithinWatermark(RECORD)
-        untimed = lines.where(F.col("ts").isNull()).dropDuplicates(RECORD)
-        unique = timed.drop("_event").unionByName(untimed)
-    else:
-        unique = lines.dropDuplicates(RECORD)
+    unique = all_line_streams(spark, sources, max_files).select(*DEDUP_COLUMNS).dropDuplicates(RECORD)
     w = unique.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     return _start(w, trigger_once, out)
 
@@ -175,27 +161,19 @@ ERROR_WINDOW_KEY = ["instrument", "system", "window_start"]
 
 def run_error_windows(spark: SparkSession, sources: dict[int, str], table: str, checkpoint: str,
                       trigger_once: bool = True, max_files: int | None = None,
-                      late_after: str | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
+                      snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Lines and ERR lines per instrument, system and 10-minute window, updated per batch.
 
-    By default no row is late: without a watermark each window's count stays open,
-    and every batch writes the windows it changed (update mode) to the updatable
-    table. ``late_after`` (for example ``"1 hour"``) sets a watermark instead: a
-    window is closed and its state dropped once the latest log time seen is that far
-    past the window's end, and rows for closed windows are ignored. That bounds the
-    state of an endless stream at the price of exactness for very late rows.
+    No row is late: each window's count stays open, and every batch writes the windows it
+    changed (update mode) to the updatable table.
     """
     lines = all_line_streams(spark, sources, max_files)
     ok = lines.where(F.col("ts").isNotNull() & F.col("system").isNotNull())
-    if late_after:
-        ok = ok.withColumn("_event", as_instant("ts")).withWatermark("_event", late_after)
-    event = "_event" if late_after else "ts"
-    counts = ok.groupBy("instrument", "system", F.window(event, "10 minutes").alias("w")).agg(
+    counts = ok.groupBy("instrument", "system", F.window("ts", "10 minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.coalesce(F.col("logtype") == "ERR", F.lit(False))).alias("n_err"),
     )
-    start = from_instant(F.col("w.start")) if late_after else F.col("w.start")
-    counts = counts.select("instrument", "system", start.alias("window_start"), "n_lines", "n_err")
+    counts = counts.select("instrument", "system", F.col("w.start").alias("window_start"), "n_lines", "n_err")
 
     def sink(batch: DataFrame, epoch: int) -> None:
         _write_epoch(batch, table, epoch)
@@ -265,7 +243,7 @@ def run_command_exchanges(spark: SparkSession, sources: dict[int, str], rules: l
     def sink(batch: DataFrame, epoch: int) -> None:
         _write_epoch(batch, msg_table, epoch, ["instrument", "period"])
         s = batch.sparkSession
-        touched = s.read.parquet(_epoch_dir(msg_table, epoch)).select(*commands.GROUP).distinct()
+        touched = s.read.schema(batch.schema).parquet(_epoch_dir(msg_table, epoch)).select(*commands.GROUP).distinct()
         stored = s.read.schema(batch.schema).parquet(msg_table).select(*commands.MESSAGE_COLUMNS)
         mine = stored.join(touched, commands.GROUP, "left_semi")
         _write_epoch(commands.command_exchanges(mine), ex_table, epoch)

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from nightlog.operators import commands
 from nightlog.plans import jobs
@@ -157,3 +158,17 @@ def test_command_outcomes_join_traces_to_observation_errors(spark):
         3, 1, 2, 1)
     assert setup["error_share"] == pytest.approx(0.5)
     assert rows["PRESET"]["n_error_traces"] == 0 and rows["PRESET"]["error_share"] == 0.0
+
+
+def test_empty_captures_and_an_empty_rule_table(spark):
+    rule = {"rule_id": 1, "priority": 1, "pattern": r"Send (\w+)(?: to (\w+))?, params: (.*)", "phase": 0, "failed": False,
+            "command_group": 1, "peer_group": 2, "params_group": 3}
+    lines = spark.createDataFrame(
+        [(0, 1, "M", "1d", 1, "S", "Send SETUP, params: "), (0, 2, "M", "1d", 1, "S", "Send SETUP to ISS, params: x")],
+        "source_rank int, line_id bigint, instrument string, period string, trace_id bigint, system string, logtext string"
+    ).withColumn("ts", F.lit(None).cast("timestamp_ntz"))
+    got = {r["line_id"]: (r["command"], r["peer"], r["params"]) for r in commands.command_messages(lines, [rule]).collect()}
+    assert got == {1: ("SETUP", None, ""), 2: ("SETUP", "ISS", "x")}
+    none = commands.command_messages(lines, [])
+    assert none.count() == 0 and dict(none.dtypes) == dict(commands.command_messages(lines, [rule]).dtypes)
+    assert commands.command_exchanges(none).count() == 0

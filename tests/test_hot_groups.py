@@ -31,8 +31,8 @@ def messages(spark, small_dir):
 
 
 def test_threshold_makes_groups_hot(messages):
-    assert len(find_hot(messages, commands.GROUP, SPLIT)) > 3
-    assert find_hot(messages, commands.GROUP, PLAIN) == []
+    assert find_hot(messages, commands.GROUP, SPLIT).count() > 3
+    assert find_hot(messages, commands.GROUP, PLAIN).isEmpty()
 
 
 def test_exchanges_fill_and_routes(messages):

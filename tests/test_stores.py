@@ -78,7 +78,7 @@ def test_observation_store_quarantine_and_rerun(spark, tmp_path):
     got = store.read_observation_store(spark, s).collect()
     assert [(r["trace_id"], r["is_error"], r["tpl_id"]) for r in got] == [(1, True, "tpl ")]
     bad = spark.read.parquet(q).collect()
-    assert sorted(r["reason"] for r in bad) == ["null_key", "null_key", "repeated_key", "repeated_key", "repeated_key", "repeated_key"][:len(bad)]
+    assert sorted(r["reason"] for r in bad) == ["null_key", "repeated_key", "repeated_key"]
     assert len({(r["trace_id"], r["START"]) for r in bad}) == 3
 
 
@@ -90,3 +90,11 @@ def test_many_missing_slices_use_the_semi_join(spark, base, tmp_path, monkeypatc
     rows = store.read_log_store(spark, s).collect()
     assert sorted((r["source_rank"], r["line_id"], r["logtext"]) for r in rows) == [
         (0, 1, "a"), (0, 1, "a"), (0, 2, " b\t"), (1, 1, None)]
+
+
+def test_rerun_with_a_name_that_folders_escape(spark, tmp_path):
+    d, s = str(tmp_path), str(tmp_path / "store")
+    write_lines(os.path.join(d, "inst_lines.parquet"), [line(1, 1, 0, "a", instrument="UT1:X")])
+    assert store.ingest_log_store(spark, d, s, ["inst_lines"]) == 1
+    assert store.ingest_log_store(spark, d, s, ["inst_lines"]) == 0
+    assert [(r["instrument"], r["line_id"]) for r in store.read_log_store(spark, s).collect()] == [("UT1:X", 1)]

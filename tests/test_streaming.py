@@ -125,13 +125,22 @@ def test_command_exchanges_restart(spark, inputs, tmp_path):
     assert (r["sender"], r["receiver"], r["status"]) == ("MATISSE", "ISS", "ok")
 
 
-def test_dedup_with_a_copy_window_matches_exact(spark, inputs, tmp_path):
-    folder, src = inputs
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    _run_in_two_parts(lambda: sj.run_dedup(spark, src, out, ckpt, max_files=1, copies_within="1 hour"), folder)
-    got = spark.read.parquet(out).select(*sj.DEDUP_COLUMNS)
-    want = _batch_lines(spark, folder).select(*sj.DEDUP_COLUMNS).distinct()
-    assert _rows(got) == _rows(want)
+def test_command_exchanges_in_small_batches(spark, tmp_path):
+    """A first batch without commands, then other periods alone, then late and repeated lines,
+    with a restart before each."""
+    folder, root, ckpt = (str(tmp_path / name) for name in ("in", "t", "ckpt"))
+    src = {SOURCE_RANK[t]: os.path.join(folder, t) for t in SOURCE_RANK}
+    send, reply = "Send command SETUP to ISS", "SETUP command done."
+    batches = [[line(1, 0, 0, "Exposure 1 started")],
+               [line(2, 10, 0, send, period="1w")],
+               [line(3, 20, 0, send)],
+               [line(4, 12, 0, reply, system="ISS", period="1w"), line(2, 10, 0, send, period="1w"),
+                line(5, 23, 0, reply, system="ISS")]]
+    for n, rows in enumerate(batches):
+        _write(folder, {"inst_lines": rows, "subsys_lines": [], "tel_lines": []}, n)
+        sj.run_command_exchanges(spark, src, RULES, root, ckpt, max_files=1).awaitTermination()
+    got = sj.read_command_exchanges(spark, root).select("period", "sender", "receiver", "duration_s", "status")
+    assert _rows(got) == [("1d", "MATISSE", None, 3.0, "ok"), ("1w", "MATISSE", None, 2.0, "ok")]
 
 
 def _exact_windows(spark, folder):
@@ -140,43 +149,6 @@ def _exact_windows(spark, folder):
         F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("logtype") == "ERR").alias("n_err"))
 
 
-def test_error_windows_with_a_loose_watermark_match_exact(spark, inputs, tmp_path):
-    folder, src = inputs
-    table, ckpt = str(tmp_path / "t"), str(tmp_path / "ckpt")
-    _run_in_two_parts(lambda: sj.run_error_windows(spark, src, table, ckpt, max_files=1, late_after="1 hour"), folder)
-    got = sj.read_error_windows(spark, table)
-    assert _rows(got) == _rows(_exact_windows(spark, folder), got.columns)
-
-
-def test_error_windows_with_a_tight_watermark_ignore_closed_windows(spark, inputs, tmp_path):
-    folder, src = inputs
-    table, ckpt = str(tmp_path / "t"), str(tmp_path / "ckpt")
-    # After the first part the latest time is 1300 s, so with one minute of delay the
-    # window [0, 600 s) is closed before the second part brings lines at 0-2 s.
-    _run_in_two_parts(lambda: sj.run_error_windows(spark, src, table, ckpt, max_files=1, late_after="1 minute"), folder)
-    got = {(r["system"], r["window_start"]): r["n_lines"] for r in sj.read_error_windows(spark, table).collect()}
-    exact = {(r["system"], r["window_start"]): r["n_lines"] for r in _exact_windows(spark, folder).collect()}
-    first = min(k for k in exact if k[0] == "MATISSE")
-    assert exact[first] == 3 and got[first] == 1
-
-
-def test_instant_round_trip_ignores_the_session_zone(spark):
-    import datetime as dt
-
-    from nightlog.functions.time import as_instant, from_instant
-
-    old = spark.conf.get("spark.sql.session.timeZone")
-    spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
-    try:
-        t = dt.datetime(2024, 1, 1, 0, 5, 0, 123456)
-        df = spark.createDataFrame([(t,)], "ts timestamp_ntz")
-        r = df.select(F.unix_micros(as_instant("ts")).alias("u"), from_instant(as_instant("ts")).alias("back")).first()
-        assert r["u"] == int((t - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000 + 123456
-        assert r["back"] == t
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", old)
-
-
 def test_updatable_tables_read_the_same_through_snapshots(spark, inputs, tmp_path):
     folder, src = inputs
     win, status, ex = str(tmp_path / "w"), str(tmp_path / "s"), str(tmp_path / "e")
