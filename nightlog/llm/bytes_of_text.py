@@ -52,7 +52,7 @@ def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets, np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
 
 
-def pieces(column: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def pieces(column: pa.Array, most: int = 1 << 18) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """``(first row, offsets, bytes)`` of runs of whole rows of about ``most`` bytes each,
     which bounds the memory of the arrays derived from them (a longer row is a run alone)."""
     if not len(column):

@@ -33,7 +33,7 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each text the square roots of its shares of hashed letter pairs, the share of
     distinct words last; and its number of words."""
     rows, sizes = [], []
-    for _, offsets, data in pieces(column, 1 << 21):
+    for _, offsets, data in pieces(column, 1 << 18):
         count = len(offsets) - 1
         small = LOWER[data].astype(np.uint32)
         pair = ((small[:-1] * 256 + small[1:]) * np.uint32(0x9E3779B1) >> np.uint32(16)) % np.uint32(FEATURES - 1)

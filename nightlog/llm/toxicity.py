@@ -105,7 +105,7 @@ def word_values(letters: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def document_values(column: pa.Array, weights: np.ndarray) -> np.ndarray:
     """The largest word value of each text; 0 for a text without words."""
     values = []
-    for _, offsets, data in pieces(column, 1 << 20):
+    for _, offsets, data in pieces(column, 1 << 18):
         letters, starts = _letters(offsets, data)
         first = np.cumsum(letters == 0)[starts] - 1
         values.append(np.maximum.reduceat(word_values(letters, weights), first))
