@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightlog.operators import approx, commands, models, quality, text, timeline, traces
+from nightlog.operators import approx, commands, failures, models, nights, profile, quality, text, timeline, traces
 from nightlog.plans.io import write_table
 from nightlog.schema import KEY, RECORD
 from nightlog.session import checkpoint_root, new_run_dir
@@ -167,6 +167,21 @@ def trace_time_bounds_check(spark: SparkSession, base: str) -> DataFrame:
     return traces.trace_time_bounds_check(read_all_lines(spark, base), read_observations(spark, base))
 
 
+def night_report(spark: SparkSession, base: str) -> DataFrame:
+    """Each night's observations and failures, time observed and lost, and the longest idle gap."""
+    return nights.night_report(read_observations(spark, base))
+
+
+def error_precursors(spark: SparkSession, base: str, seconds: int = 60) -> DataFrame:
+    """How often each kind of event is followed by an error line, compared with the average."""
+    return failures.error_precursors(read_all_lines(spark, base), seconds)
+
+
+def similar_failures(spark: SparkSession, base: str) -> DataFrame:
+    """For each failed observation the earlier failure with the most similar error messages."""
+    return failures.similar_failures(read_all_lines(spark, base), read_observations(spark, base))
+
+
 # --- text ------------------------------------------------------------------------------
 
 
@@ -238,6 +253,11 @@ def keyword_latest_values(spark: SparkSession, base: str) -> DataFrame:
     return quality.keyword_latest_values(read_all_lines(spark, base))
 
 
+def time_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Count, mean, minimum, quartiles and maximum of each dataset's line times."""
+    return profile.time_profile(read_all_lines(spark, base))
+
+
 # --- command flow ------------------------------------------------------------------------
 
 
@@ -370,6 +390,17 @@ def error_prediction_err_only(spark: SparkSession, base: str) -> DataFrame:
     return _error_prediction(spark, base, ["ERR"], "error_prediction_err")
 
 
+def error_early_warning(spark: SparkSession, base: str, minutes: tuple[int, ...] = (1, 5, 15, 60)) -> DataFrame:
+    """Score held-out traces on their first minutes only, and write how good such warnings are."""
+    run = new_run_dir(spark, "early_warning")
+    lines, obs = read_all_lines(spark, base), read_observations(spark, base)
+    tokens = text.trace_tokens(lines.where(~models.holdout()))
+    model = write_table(models.nb_train(tokens, models.training_traces(obs)), run + "/model")
+    warnings = write_table(models.early_warning(lines, models.test_traces(obs), model, minutes), run + "/warnings")
+    write_table(models.warning_quality(warnings), run + "/quality")
+    return warnings
+
+
 def classification_metrics(spark: SparkSession, base: str) -> DataFrame:
     return models.classification_metrics(error_prediction_nb(spark, base))
 
