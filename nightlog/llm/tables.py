@@ -13,12 +13,23 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+#: Session option for the size of the batches that Python workers receive, and the size that
+#: suits whole texts: a batch exists several times over, in the JVM and in Python.
+BATCH_OPTION, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` (bigint) and ``text`` of ``docs``, a missing text counting as empty.
 
+    From then on the session hands texts to Python in batches of ``BATCH_BYTES``, unless it
+    has a setting of its own.
+
     Only these two columns travel on, so further columns of ``docs`` cannot clash with
     the ones that an operator adds.
     """
+    conf = docs.sparkSession.conf
+    if conf.get(BATCH_OPTION, None) is None:
+        conf.set(BATCH_OPTION, str(BATCH_BYTES))
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
