@@ -26,13 +26,14 @@ def event_text(lines: DataFrame) -> DataFrame:
 def event_profile(lines: DataFrame) -> DataFrame:
     """Per dataset and column (event, tokenized): rows, distinct values, top value and its count.
 
-    Values are counted once per (dataset, column, value) with map-side partial
-    aggregation, then reduced per dataset; ties for the top value go to the smallest
+    Lines are first counted per event, with map-side partial aggregation, and digits are
+    deleted from the distinct events only; ties for the top value go to the smallest
     string in code-point order.
     """
-    ev = event_text(lines).select(*DATASET, "event", "tokenized")
-    long = ev.unpivot(DATASET, ["event", "tokenized"], "column", "value")
-    counts = long.groupBy(*DATASET, "column", "value").agg(F.count(F.lit(1)).alias("c"))
+    events = lines.groupBy(*DATASET, event_text_col().alias("event")).agg(F.count(F.lit(1)).alias("c"))
+    long = events.withColumn("tokenized", strip_digits("event")).unpivot(
+        [*DATASET, "c"], ["event", "tokenized"], "column", "value")
+    counts = long.groupBy(*DATASET, "column", "value").agg(F.sum("c").alias("c"))
     return counts.groupBy(*DATASET, "column").agg(
         F.sum("c").cast("bigint").alias("n"),
         F.count(F.lit(1)).alias("n_unique"),
@@ -42,10 +43,11 @@ def event_profile(lines: DataFrame) -> DataFrame:
 
 
 def vocabulary_reduction(lines: DataFrame) -> DataFrame:
-    """Distinct event strings per dataset before and after digit removal."""
-    ev = event_text(lines)
-    return ev.groupBy(*DATASET).agg(
-        F.count_distinct("event").alias("n_events"), F.count_distinct("tokenized").alias("n_tokenized")
+    """Distinct event strings per dataset before and after digit removal, which only the
+    distinct events go through."""
+    events = lines.select(*DATASET, event_text_col().alias("event")).distinct()
+    return events.groupBy(*DATASET).agg(
+        F.count(F.lit(1)).alias("n_events"), F.count_distinct(strip_digits("event")).alias("n_tokenized")
     )
 
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightlog.functions.text import mentions_timeout
-from nightlog.operators.ordering import dense_positions
+from nightlog.functions.time import epoch_seconds
 from nightlog.schema import DATASET, KEY, timeline_order, timeline_order_desc
 
 TIMELINE_COLUMNS = [
@@ -29,13 +29,51 @@ TIMELINE_COLUMNS = [
 ]
 
 # Up to this many chosen traces are matched by a filter that reaches the Parquet
-# scan; longer lists are matched by a broadcast semi-join of the list itself.
+# scan; longer lists are matched by a semi-join with the list itself.
 _FILTER_CHOICES = 64
 
 
+# A dataset's timeline is numbered in stretches of this many seconds; lines without a time
+# come last, in blocks of this many record numbers.
+_STRETCH_SECONDS = 10
+_BLOCK_LINES = 1 << 20
+_STRETCH = ["_untimed", "_major", "_minor"]
+
+
+def _with_stretch(lines: DataFrame) -> DataFrame:
+    """Add the columns that name a line's stretch; stretches sort like the timeline."""
+    timed = F.col("ts").isNotNull()
+    return lines.withColumns({
+        "_untimed": ~timed,
+        "_major": F.when(timed, F.floor(epoch_seconds("ts") / _STRETCH_SECONDS)).otherwise(F.col("source_rank")),
+        "_minor": F.when(timed, F.lit(0)).otherwise(F.floor(F.col("line_id") / _BLOCK_LINES)),
+    })
+
+
+def dataset_positions(lines: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Add ``position``: each line's place, from 0, in the timeline of its dataset.
+
+    Lines are counted per stretch of time, from narrow columns. Running totals of these counts
+    say where each stretch begins, so lines are shuffled once, by stretch, and sorted inside
+    it. With ``wanted``, only the lines that meet it are returned, and only their stretches
+    are sorted. A line that names no dataset has no position.
+    """
+    place = [*DATASET, *_STRETCH]
+    lines = _with_stretch(lines)
+    begins = Window.partitionBy(*DATASET).orderBy(*_STRETCH)
+    starts = lines.groupBy(*place).agg(F.count(F.lit(1)).alias("_n")).select(
+        *place, (F.sum("_n").over(begins) - F.col("_n")).alias("_before"))
+    if wanted is not None:
+        starts = starts.join(lines.where(wanted).select(*place).distinct(), place, "left_semi")
+    inside = Window.partitionBy(*place).orderBy(*timeline_order())
+    rows = lines.join(starts, place, "left" if wanted is None else "inner").withColumn(
+        "position", F.col("_before") + F.row_number().over(inside) - 1)
+    return (rows if wanted is None else rows.where(wanted)).drop(*_STRETCH, "_before")
+
+
 def build_timeline(lines: DataFrame) -> DataFrame:
     """Number the stacked lines of each dataset 0..N-1 in timeline order."""
-    return dense_positions(lines, DATASET, timeline_order()).select(*TIMELINE_COLUMNS)
+    return dataset_positions(lines).select(*TIMELINE_COLUMNS)
 
 
 def flag_timeout(lines: DataFrame) -> DataFrame:
@@ -46,16 +84,14 @@ def flag_timeout(lines: DataFrame) -> DataFrame:
 def trace_viewer(lines: DataFrame, instrument: str, period: str, trace_id: int) -> DataFrame:
     """One trace's lines with their positions in the whole dataset's timeline.
 
-    Every line of the dataset is numbered, but only the order key travels through
-    the numbering's shuffle and checkpoint: the displayed columns ride along as one
-    struct that is null outside the chosen trace, so the dataset's texts are not moved.
+    Only the stretches of time in which the trace has lines are sorted, and the displayed
+    columns ride along as one struct that is null outside the trace.
     """
     dataset = lines.where((F.col("instrument") == instrument) & (F.col("period") == period))
     chosen = F.col("trace_id") == trace_id
     shown = F.when(chosen, F.struct("system", "procid", "logtext")).alias("_shown")
     keys = dataset.select("ts", "source_rank", "line_id", "trace_id", *DATASET, shown)
-    numbered = dense_positions(keys, DATASET, timeline_order())
-    rows = numbered.where(chosen).select("position", "ts", "_shown.*")
+    rows = dataset_positions(keys, chosen).select("position", "ts", "_shown.*")
     return flag_timeout(rows).select("position", "ts", "system", "procid", "logtext", "has_timeout")
 
 
@@ -88,7 +124,7 @@ def select_traces(lines: DataFrame, choices: list[tuple[str, str, int]]) -> Data
     else:
         spark = lines.sparkSession
         picks = spark.createDataFrame(unique, "instrument string, period string, trace_id bigint")
-        chosen = lines.join(F.broadcast(picks), KEY, "left_semi")
+        chosen = lines.join(picks, KEY, "left_semi")
     title = F.format_string("%s-%s#%d", "instrument", "period", "trace_id")
     return chosen.withColumn("title", title)
 

@@ -295,7 +295,10 @@ def command_route_closure(spark: SparkSession, base: str) -> DataFrame:
 
 
 def command_latency_stats(spark: SparkSession, base: str) -> DataFrame:
-    return commands.command_latency_stats(_flow(spark, base).filled())
+    """Reply latency and failures per instrument, command and receiver. The exchanges are read
+    by several aggregations, so what these need is written once."""
+    needed = _flow(spark, base).filled().select("instrument", "command", "receiver", "status", "duration_s")
+    return commands.command_latency_stats(write_table(needed, new_run_dir(spark, "latency") + "/exchanges"))
 
 
 def command_assumption_audit(spark: SparkSession, base: str) -> DataFrame:

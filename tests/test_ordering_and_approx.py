@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from nightlog.operators import approx
 from nightlog.operators.ordering import dense_positions
 from nightlog.plans import jobs
+from tests.tables import line, write_lines
 from nightlog.sources.tables import read_all_lines
 
 
@@ -97,3 +98,14 @@ def test_quantiles_within_rank_error(spark, small_dir):
         for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
             ranks = [i + 1 for i, x in enumerate(v) if x == r[name]]
             assert ranks and min(abs(rank - q * n) for rank in ranks) <= 0.01 * n + 1
+
+
+def test_timeline_positions_with_ties_copies_and_missing_times(spark, tmp_path):
+    rows = [line(3, 9.5, 1, "a"), line(2, 9.5, 1, "b"), line(2, 9.5, 1, "b"), line(9, 10, 2, "c"), line(1 << 21, None, 1, "e"),
+            line(5, None, 2, "d"), line(1, 10, 1, "other", period="1w")]
+    for table, some in (("inst_lines", rows), ("subsys_lines", [line(0, 9.5, 1, "s")]), ("tel_lines", [line(0, None, 1, "t")])):
+        write_lines(str(tmp_path / f"{table}.parquet"), some)
+    got = jobs.build_timeline(spark, str(tmp_path)).orderBy("period", "position").collect()
+    assert [(r.position, r.logtext) for r in got] == list(enumerate(["b", "b", "a", "s", "c", "d", "e", "t"])) + [(0, "other")]
+    seen = jobs.trace_viewer(spark, str(tmp_path), "MATISSE", "1d", 2).orderBy("position").collect()
+    assert [(r.position, r.logtext) for r in seen] == [(4, "c"), (5, "d")]
