@@ -5,6 +5,12 @@ enough to be no coincidence is hashed. Runs with equal hashes are joined over th
 corpus: the document with the smallest id keeps the passage, and in all others, and in later
 places of the same document, the sentences of the run are removed. Longer passages are
 covered by their overlapping runs.
+
+A passage may also begin and end in mid-sentence, or have no sentences. So the text is hashed
+by stretches of words as well: of all stretches that begin within ``WINDOW`` words of each
+other, the one with the smallest hash is taken. The choice depends on nothing but these words,
+so two texts that share ``STRETCH + WINDOW - 1`` words in a row share a stretch that was taken,
+and the stretches overlap or touch.
 """
 
 from __future__ import annotations
@@ -21,6 +27,9 @@ from nightlog.operators.partitioning import spread
 #: A run has at least so many sentences and words; longer sentences are cut.
 SENTENCES, WORDS, LONGEST = 2, 12, 24
 
+#: Words of a stretch, and how many starts in a row one is taken from: 50 equal words suffice.
+STRETCH, WINDOW = 26, 25
+
 _ENDS = np.zeros(256, bool)
 _ENDS[[ord(c) for c in ".!?"]] = True
 
@@ -46,6 +55,16 @@ def _runs(bounds: np.ndarray) -> np.ndarray:
     return bounds[np.unique(np.concatenate([forward, backward]), axis=0)]
 
 
+def _stretches(hashes: np.ndarray) -> np.ndarray:
+    """``(first word, end)`` of the stretches taken from a text with these word hashes."""
+    if len(hashes) < STRETCH + WINDOW - 1:
+        return np.zeros((0, 2), np.int64)
+    first = np.arange(len(hashes) - STRETCH + 1)
+    windows = np.lib.stride_tricks.sliding_window_view(range_hashes(hashes, first, first + STRETCH), WINDOW)
+    taken = np.unique(windows.argmin(axis=1) + first[: len(windows)])
+    return np.stack([taken, taken + STRETCH], 1)
+
+
 def _hash_runs(batches):
     for batch in batches:
         for row, offsets, data in pieces(batch.column(1)):
@@ -55,7 +74,9 @@ def _hash_runs(batches):
                 if b - a < WORDS:
                     continue
                 lo, hi = int(offsets[i]), int(offsets[i + 1])
-                runs = _runs(_sentences(data[lo:hi], found.starts[a:b] - lo, found.ends[a:b] - lo))
+                runs = np.concatenate([_runs(_sentences(data[lo:hi], found.starts[a:b] - lo, found.ends[a:b] - lo)),
+                                       _stretches(found.hashes[a:b])])
+                runs = np.unique(runs, axis=0)
                 if not len(runs):
                     continue
                 values = range_hashes(found.hashes[a:b], runs[:, 0], runs[:, 1])
@@ -107,7 +128,9 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     of what was cut from the original text in code points, for every row of ``docs``.
 
     A passage repeats if at least two sentences with at least twelve words together agree in
-    all words, whatever the case of A-Z and the white space. A missing text comes back empty.
+    all words, whatever the case of A-Z and the white space, or if any 50 words in a row do. Where
+    a passage begins or ends in mid-sentence, fewer than ``WINDOW`` words of it may stay at that
+    edge. A missing text comes back empty.
     Rows that share a ``doc_id`` count as one document; rows without one are left whole.
     """
     source = spread(texts(docs))

@@ -96,6 +96,22 @@ def test_repeated_passages(documents, odd):
     assert got[1].text == "" and remove_repeated(documents([])).count() == 0
 
 
+def test_repeated_passages_in_mid_sentence(documents):
+    rng = random.Random(14)
+    plain = lambda n: prose(rng, n).replace(".", "")
+    passages = [plain(n) for n in (50, 51, 70, 200)] + [f"{plain(30)}. {plain(30)}"]
+    rows = [(10 * k + i, f"{plain(20 + 7 * i)} {p} {plain(33 - 5 * i)}") for k, p in enumerate(passages) for i in range(4)]
+    got = {r.doc_id: r.text for r in remove_repeated(documents(rows)).collect()}
+    runs = lambda text: {tuple(text.split()[k: k + 50]) for k in range(len(text.split()) - 49)}
+    for i, text in rows:
+        if i % 10 == 0:
+            assert got[i] == text
+        else:
+            assert not runs(got[i]) & runs(passages[i // 10])
+            assert len(text.split()) - len(got[i].split()) >= len(passages[i // 10].split()) - 48
+            assert got[i].split()[:20] == text.split()[:20]
+
+
 def test_toxicity_on_held_out_rows(documents, odd, spark):
     rng = random.Random(5)  # made-up prose with mild insults
     insults = ["moron", "idiot", "loser", "clown"]
