@@ -23,16 +23,17 @@ from pyspark.sql import functions as F
 
 from nightlog.llm.bytes_of_text import LOWER, pieces, words
 from nightlog.llm.tables import stored, texts
+from nightlog.llm.tokens import byte_bpe
 from nightlog.operators.partitioning import spread
 
 FEATURES = 256
 STEPS = 40
 
 
-def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def features(column: pa.Array) -> np.ndarray:
     """For each text the square roots of its shares of hashed letter pairs, the share of
-    distinct words last; and its number of words."""
-    rows, sizes = [], []
+    distinct words last."""
+    rows = []
     for _, offsets, data in pieces(column, 1 << 18):
         count = len(offsets) - 1
         small = LOWER[data].astype(np.uint32)
@@ -41,12 +42,10 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         table = np.bincount(row * FEATURES + pair, minlength=count * FEATURES).reshape(count, FEATURES).astype(float)
         table = np.sqrt(table / np.maximum(table.sum(axis=1, keepdims=True), 1))
         found = words(offsets, data)
-        size = np.diff(found.rows)
         table[:, -1] = [len(np.unique(found.hashes[a:b])) / max(b - a, 1)
                         for a, b in zip(found.rows[:-1].tolist(), found.rows[1:].tolist(), strict=True)]
         rows.append(table)
-        sizes.append(size)
-    return (np.concatenate(rows), np.concatenate(sizes)) if rows else (np.zeros((0, FEATURES)), np.zeros(0, np.int64))
+    return np.concatenate(rows) if rows else np.zeros((0, FEATURES))
 
 
 @dataclass
@@ -74,9 +73,8 @@ def learn_domains(labelled: DataFrame) -> Domains:
 
     def run(batches):
         for batch in batches:
-            table, _ = features(batch.column(0))
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(list(table), pa.list_(pa.float64()))],
-                                             names=["label", "x"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(1), pa.array(list(features(batch.column(0))), pa.list_(pa.float64()))], names=["label", "x"])
 
     label = F.array_position(F.lit(names), F.col("domain")) - 1
     table = stored(spread(rows).select("text", label.cast("double").alias("label")).mapInArrow(
@@ -94,25 +92,25 @@ def rates(posteriors: np.ndarray, steps: list[np.ndarray], most: float) -> np.nd
     return rate
 
 
-def mix(docs: DataFrame, domains: Domains, targets: dict[str, float], keep: float = 1.0,
-        most: float = float("inf")) -> DataFrame:
-    """``doc_id``, ``size`` (words), ``posteriors`` (in the order of ``domains.names``), ``rate``
+def mix(docs: DataFrame, domains: Domains, targets: dict[str, float], tokenizer_folder: str,
+        keep: float = 1.0, most: float = float("inf")) -> DataFrame:
+    """``doc_id``, ``size`` (tokens), ``posteriors`` (in the order of ``domains.names``), ``rate``
     and ``copies`` of every row of ``docs``.
 
     ``targets`` are relative weights of the domains, 0 where missing; ``keep`` is the wanted
-    total as a share of all words. ``rate`` is how often a document should be drawn, at most
+    total as a share of all tokens. ``rate`` is how often a document should be drawn, at most
     ``most`` times; ``copies`` rounds it up or down by chance, the same way in every run. A
     missing or empty text has size 0 and does not count for the sums. Rows that share a
     ``doc_id`` are drawn alike.
     """
     def describe(batches):
+        encode = byte_bpe(tokenizer_folder).encode_ordinary
         for whole in batches:
             for at in range(0, whole.num_rows, 2000):
                 batch = whole.slice(at, 2000)
-                table, size = features(batch.column(1))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(size.astype(np.int64)),
-                     pa.array(list(domains.posteriors(table)), pa.list_(pa.float64()))], names=["doc_id", "size", "posteriors"])
+                    [batch.column(0), pa.array([len(encode(t.as_py())) for t in batch.column(1)], pa.int64()),
+                     pa.array(list(domains.posteriors(features(batch.column(1)))), pa.list_(pa.float64()))], names=["doc_id", "size", "posteriors"])
 
     kind = "doc_id bigint, size bigint, posteriors array<double>"
     described = stored(spread(texts(docs)).mapInArrow(describe, kind), "posteriors")

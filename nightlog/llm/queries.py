@@ -104,4 +104,4 @@ def labelled_domains(spark: SparkSession, base: str) -> DataFrame:
 def mixture_rates(spark: SparkSession, base: str) -> DataFrame:
     """How often each document should be drawn for the wanted mix of languages and quality."""
     domains = mixing.learn_domains(labelled_domains(spark, base))
-    return mixing.mix(read_table(spark, base, "documents"), domains, TARGETS)
+    return mixing.mix(read_table(spark, base, "documents"), domains, TARGETS, default_folder())

@@ -220,18 +220,21 @@ def test_ngram_join_equals_brute_force(documents, odd, block):
         assert (r.n_shingles, r.component_id) == (len(sets[r.doc_id]), label.get(r.doc_id))
 
 
-def test_mixing_reaches_targets(spark, documents, odd):
+def test_mixing_reaches_targets(spark, documents, odd, tokenizer_folder):
     rng = random.Random(9)
     numbers = lambda n: " ".join(str(rng.randint(100, 99999)) for _ in range(n))
     rows = [(i, prose(rng, 80) if i % 5 else numbers(80)) for i in range(10, 410)]
     labelled = spark.createDataFrame([(t, "words" if i % 5 else "numbers") for i, t in rows[:200]], "text string, domain string")
     domains = mixing.learn_domains(labelled)
-    drawn = mixing.mix(documents(rows), domains, {"words": 0.5, "numbers": 0.5}).collect()
-    size = lambda kind: sum(r["size"] * r.rate for r in drawn if (r.doc_id % 5 == 0) == (kind == "numbers"))
+    drawn = mixing.mix(documents(rows), domains, {"words": 0.5, "numbers": 0.5}, tokenizer_folder).collect()
+    encode = Tokenizer.from_file(os.path.join(tokenizer_folder, "byte_bpe_50k.json")).encode
+    tokens = {i: len(encode(t, add_special_tokens=False).ids) for i, t in rows}
+    size = lambda kind: sum(tokens[r.doc_id] * r.rate for r in drawn if (r.doc_id % 5 == 0) == (kind == "numbers"))
     assert abs(size("numbers") / (size("words") + size("numbers")) - 0.5) < 0.02
+    assert all(r["size"] == tokens[r.doc_id] for r in drawn)
     assert all(r.rate >= 0 and abs(r.copies - r.rate) < 1 for r in drawn)
-    assert mixing.mix(documents(odd), domains, {"words": 1}).count() == len(odd)
-    assert mixing.mix(documents([]), domains, {"words": 1}).count() == 0
+    assert mixing.mix(documents(odd), domains, {"words": 1}, tokenizer_folder).count() == len(odd)
+    assert mixing.mix(documents([]), domains, {"words": 1}, tokenizer_folder).count() == 0
 
 
 def test_token_counts_follow_edits(documents, odd, tokenizer_folder):
