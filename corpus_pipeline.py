@@ -20,9 +20,6 @@ from nightlog.llm.queries import TARGETS, TOXIC, labelled_domains, labelled_for_
 from nightlog.llm.tables import read_table, stored
 from nightlog.llm.tokens import default_folder
 
-#: Share of all tokens that the mix should keep; no document is repeated.
-KEPT_SHARE = 0.85
-
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``doc_id`` is in ``rejected``."""
@@ -49,9 +46,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents drawn so that languages and qualities approach their target weights."""
+    """As many documents as languages and qualities at their target weights allow, none twice."""
     domains = mixing.learn_domains(labelled_domains(spark, base))
-    return without(docs, mixing.mix(docs, domains, TARGETS, default_folder(), KEPT_SHARE, most=1.0).where("copies = 0"))
+    return without(docs, mixing.mix(docs, domains, TARGETS, default_folder(), most=1.0).where("copies = 0"))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -98,7 +98,8 @@ def mix(docs: DataFrame, domains: Domains, targets: dict[str, float], tokenizer_
     and ``copies`` of every row of ``docs``.
 
     ``targets`` are relative weights of the domains, 0 where missing; ``keep`` is the wanted
-    total as a share of all tokens. ``rate`` is how often a document should be drawn, at most
+    total as a share of all tokens, or less where a domain has too little text for it at ``most``
+    draws of each document; domains that no document belongs to do not lower it. ``rate`` is how often a document should be drawn, at most
     ``most`` times; ``copies`` rounds it up or down by chance, the same way in every run. A
     missing or empty text has size 0 and does not count for the sums. Rows that share a
     ``doc_id`` are drawn alike.
@@ -116,7 +117,7 @@ def mix(docs: DataFrame, domains: Domains, targets: dict[str, float], tokenizer_
     described = stored(spread(texts(docs)).mapInArrow(describe, kind), "posteriors")
     count = len(domains.names)
     wanted = np.array([max(float(targets.get(name, 0.0)), 0.0) for name in domains.names])
-    wanted = keep * wanted / max(wanted.sum(), 1e-12)
+    wanted = wanted / max(wanted.sum(), 1e-12)
 
     def table_of(batch: pa.RecordBatch) -> np.ndarray:
         return batch.column(2).flatten().to_numpy().reshape(-1, count)
@@ -138,6 +139,11 @@ def mix(docs: DataFrame, domains: Domains, targets: dict[str, float], tokenizer_
     natural = sums([])
     total = max(natural.sum(), 1e-12)
     scale = np.maximum(natural / total, 1e-6)
+    if most < float("inf"):
+        likeliest = F.array_position("posteriors", F.array_max("posteriors")) - 1
+        present = [r.k for r in described.where("size > 0").select(likeliest.alias("k")).distinct().collect() if wanted[r.k] > 0]
+        keep = min([keep, *(most * natural[k] / total / wanted[k] for k in present)])
+    wanted = keep * wanted
     steps: list[np.ndarray] = []
     for _ in range(STEPS):
         miss = sums(steps) / total - wanted

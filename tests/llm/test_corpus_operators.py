@@ -237,6 +237,22 @@ def test_mixing_reaches_targets(spark, documents, odd, tokenizer_folder):
     assert mixing.mix(documents([]), domains, {"words": 1}, tokenizer_folder).count() == 0
 
 
+def test_mixing_keeps_what_targets_allow(spark, documents, tokenizer_folder):
+    rng = random.Random(15)
+    numbers = lambda n: " ".join(str(rng.randint(100, 99999)) for _ in range(n))
+    rows = [(i, prose(rng, 80) if i % 5 else numbers(80)) for i in range(400)]
+    domains = mixing.learn_domains(spark.createDataFrame(
+        [(t, "words" if i % 5 else "numbers") for i, t in rows[:200]], "text string, domain string"))
+    drawn = lambda targets: mixing.mix(documents(rows), domains, targets, tokenizer_folder, most=1.0).collect()
+    sizes = lambda found: np.array([sum(r["size"] * r.rate for r in found if (r.doc_id % 5 == 0) == kind) for kind in (True, False)])
+    own = drawn({})
+    whole = np.array([sum(r["size"] for r in own if (r.doc_id % 5 == 0) == kind) for kind in (True, False)])
+    same = sizes(drawn({"numbers": whole[0], "words": whole[1]}))
+    assert np.abs(same / whole - 1).max() < 0.02
+    even = sizes(drawn({"numbers": 1, "words": 1}))
+    assert np.abs(even / whole[0] - 1).max() < 0.02
+
+
 def test_token_counts_follow_edits(documents, odd, tokenizer_folder):
     encode = Tokenizer.from_file(os.path.join(tokenizer_folder, "byte_bpe_50k.json")).encode
     rng = random.Random(10)
