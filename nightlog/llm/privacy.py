@@ -38,7 +38,7 @@ _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_WORD = re.compile(r"[^\W\d_]{3,}")
+_WORD = re.compile(r"[^\W_]\w+[^\W_]")
 _ANY = re.compile(r"[@0-9]")
 _OUTSIDE = re.compile(r"[^A-Za-z0-9._%+-]")
 
@@ -87,7 +87,7 @@ def _around(text: str, start: int, end: int) -> list[str]:
 
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-_NEAR = pa.list_(pa.struct([("entity", pa.int64()), ("context", pa.int64()), ("term", pa.string())]))
+_NEAR = pa.list_(pa.struct([("entity", pa.int64()), ("digest", pa.int64()), ("term", pa.string())]))
 
 
 def _key(value: str) -> int:
@@ -102,11 +102,10 @@ def _find(batches):
             for text in batch.column(1).to_pylist():
                 found = entities(text)
                 spans.append([{"kind": KINDS[k], "start": a, "end": b} for k, a, b in found])
-                rows = []
+                rows, digest = [], _key(text) if found else 0
                 for k, a, b in found:
-                    words = _around(text, a, b)
-                    ids = {"entity": _key(f"{k}:{text[a:b].lower()}"), "context": _key(" ".join(words))}
-                    rows.extend(ids | {"term": word} for word in set(words))
+                    ids = {"entity": _key(f"{k}:{text[a:b].lower()}"), "digest": digest}
+                    rows.extend(ids | {"term": word} for word in set(_around(text, a, b)))
                 near.append(rows)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, _SPANS), pa.array(near, _NEAR)],
                                              names=["doc_id", "entities", "near"])
@@ -142,18 +141,18 @@ def _count(flags: np.ndarray):
 
 def revealing_terms(docs: DataFrame, near: DataFrame, threshold: float, least: int) -> DataFrame:
     """``term`` and ``disclosure``: the largest share of an entity's information that the term
-    gives, for terms of at least ``threshold``. ``near(entity, context, term)`` lists the words
-    around entities; a term needs ``least`` different contexts with the same entity, so that
-    copies of one document prove nothing."""
+    gives, for terms of at least ``threshold``. ``near(entity, digest, term)`` lists the words
+    around entities and the digest of their text; a term needs ``least`` different texts with the
+    same entity, so that copies of one document prove nothing."""
     pairs = stored(near.distinct().groupBy("entity", "term").agg(F.count("*").alias("together")).where(
         F.col("together") >= least), "pairs")
     flags = _filter(pairs.select("term").distinct())
     counts = stored(docs.mapInArrow(_count(flags), "term string, n bigint").groupBy("term").agg(
         F.sum("n").alias("n")), "counts")
     total = counts.where("term is null").agg(F.coalesce(F.sum("n"), F.lit(1))).first()[0]
-    seen = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("contexts"))
-    information = F.log2(F.lit(float(total)) / (F.col("contexts") * 2 * REACH))
-    shared = F.log2(F.lit(float(total)) * F.col("together") / (F.col("n") * F.col("contexts") * 2 * REACH))
+    seen = near.select("entity", "digest").distinct().groupBy("entity").agg(F.count("*").alias("texts"))
+    information = F.log2(F.lit(float(total)) / (F.col("texts") * 2 * REACH))
+    shared = F.log2(F.lit(float(total)) * F.col("together") / (F.col("n") * F.col("texts") * 2 * REACH))
     return pairs.join(counts, "term").join(seen, "entity").where(information > 0).groupBy("term").agg(
         F.max(shared / information).alias("disclosure")).where(F.col("disclosure") >= threshold)
 
@@ -189,7 +188,7 @@ def sanitise(docs: DataFrame, threshold: float = 0.9, least: int = 3) -> DataFra
     source = spread(texts(docs))
     found = stored(source.mapInArrow(
         _find, "doc_id bigint, entities array<struct<kind:string,start:int,end:int>>, "
-               "near array<struct<entity:bigint,context:bigint,term:string>>"), "entities")
+               "near array<struct<entity:bigint,digest:bigint,term:string>>"), "entities")
     near = found.select(F.explode("near").alias("n")).select("n.*")
     terms = stored(revealing_terms(source, near, threshold, least), "terms")
     places = source.mapInArrow(_occurrences(_filter(terms)),

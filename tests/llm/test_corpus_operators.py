@@ -82,6 +82,19 @@ def test_revealing_terms(documents, odd):
     assert privacy.sanitise(documents([])).count() == 0
 
 
+def test_terms_of_an_unchanged_signature(documents):
+    rng = random.Random(13)  # the address, user name and customer number are made up
+    signature = "Regards falconbird jay_77 90417722 hawk@nest.example"
+    rows = [(i, f"{prose(rng, 60)}\n{signature}\n{prose(rng, 20)}") for i in range(8)]
+    rows += [(100 + i, prose(rng, 300)) for i in range(40)] + [(200, "so 90417722 is jay_77")]
+    rows += [(300 + i, "A copied notice by ospreyfan owl@nest.example") for i in range(5)]
+    found = {r.doc_id: r for r in privacy.sanitise(documents(rows)).collect()}
+    terms = {i: [t[s.start:s.end] for s in found[i].spans if s.kind == privacy.TERM] for i, t in rows}
+    assert all({"falconbird", "jay_77", "90417722"} <= set(terms[i]) for i in range(8))
+    assert terms[200] == ["90417722", "jay_77"]
+    assert not any(terms[i] for i in terms if 100 <= i < 200 or i >= 300)
+
+
 def test_repeated_passages(documents, odd):
     rng = random.Random(4)
     passage = ". ".join(prose(rng, 9).replace(".", "") for _ in range(7)) + "."
