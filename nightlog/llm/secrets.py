@@ -10,12 +10,15 @@ Ordinary text makes some tokens look random, short ones more often than long one
 control that, every token is paired with a decoy of the same length, cut from the plain
 words of the same document. In each encoding and band of lengths, the share of decoys
 under a distance estimates the share of false findings, and tokens are reported up to
-the largest distance where that share stays under a bound.
+the largest distance where that share stays under a bound. Bands with few likely secrets are
+judged together with their neighbours. If even all bands of an encoding have too few for an
+estimate, tokens are reported that are closer to random than every decoy.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightlog.llm.tables import stored
@@ -29,7 +32,7 @@ FORMS = (
     ("hex", r"(?<![0-9a-f])[0-9a-f]{24,}+", 0, 24),
 )
 RANDOM = "random"
-TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
+TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 
 BIN = 0.25
 BINS = 200
@@ -99,10 +102,13 @@ def distance(token: Column, kind: Column) -> Column:
 
     codes = F.transform(letters, lambda c: F.ascii(c).cast("double"))
     mean = total(codes) / n
-    around = F.transform(codes, lambda c: c - mean)
-    spread_ = total(F.transform(around, lambda c: c * c))
-    products = total(F.zip_with(F.slice(around, 1, F.length(token) - 1), F.slice(around, 2, F.length(token) - 1), lambda a, b: a * b))
-    serial = F.when(spread_ > 0, products / spread_ * F.sqrt(n)).otherwise(F.sqrt(n))
+    # The sums around the mean follow from plain ones: a mean inside a function over the
+    # letters would be computed again for each of them.
+    spread_ = total(F.transform(codes, lambda c: c * c)) - n * mean * mean
+    products = total(F.zip_with(F.slice(codes, 1, F.length(token) - 1), F.slice(codes, 2, F.length(token) - 1), lambda a, b: a * b))
+    ends = F.ascii(token) + F.ascii(F.right(token, F.lit(1)))
+    products = products - mean * (2 * n * mean - ends) + (n - 1) * mean * mean
+    serial = F.when(spread_ > 0.5, products / spread_ * F.sqrt(n)).otherwise(F.sqrt(n))
     return uniform * uniform + runs * runs + serial * serial
 
 
@@ -128,6 +134,7 @@ def limits(scanned: DataFrame, false_share: float, most: float) -> dict[tuple[st
     """For each encoding and band of lengths the largest distance, ``most`` at most, up to
     which decoys are no more than ``false_share`` of the tokens. Distances are counted in
     bins, so that the counts and the result have a fixed size."""
+    last = int(most / BIN)
     token = scanned.select(F.explode("tokens").alias("t")).select("t.*")
     sides = token.select("encoding", "band", F.explode(F.array(
         F.struct("distance", F.lit(1).alias("real"), F.lit(0).alias("fake")),
@@ -135,11 +142,20 @@ def limits(scanned: DataFrame, false_share: float, most: float) -> dict[tuple[st
     bins = sides.where("s.distance is not null").groupBy(
         "encoding", "band", F.least(F.floor(F.col("s.distance") / BIN), F.lit(BINS)).alias("bin")).agg(
         F.sum("s.real").alias("real"), F.sum("s.fake").alias("fake"))
-    upto = Window.partitionBy("encoding", "band").orderBy("bin")
-    good = bins.select("encoding", "band", "bin", F.sum("real").over(upto).alias("real"), F.sum("fake").over(upto).alias("fake"))
-    good = good.where((F.col("fake") + 1 <= false_share * F.col("real")) & ((F.col("bin") + 1) * BIN <= most))
-    return {(r.encoding, r.band): (r.bin + 1) * BIN
-            for r in good.groupBy("encoding", "band").agg(F.max("bin").alias("bin")).collect()}
+    counts: dict[tuple[str, int], np.ndarray] = {}
+    for r in bins.where(F.col("bin") < last).collect():
+        counts.setdefault((r.encoding, r.band), np.zeros((2, last), np.int64))[:, int(r.bin)] += r.real, r.fake
+    found = {}
+    for kind, band in counts:
+        bands = {b: table for (k, b), table in counts.items() if k == kind}
+        for reach in range(max(abs(b - band) for b in bands) + 1):
+            real, fake = sum(table for b, table in bands.items() if abs(b - band) <= reach).cumsum(axis=1)
+            if false_share * real[-1] >= 1:
+                break
+        good = np.flatnonzero(fake + 1 <= false_share * real if false_share * real[-1] >= 1 else fake == 0)
+        if len(good):
+            found[kind, band] = (int(good[-1]) + 1) * BIN
+    return found
 
 
 def _at_least(length: int):
@@ -166,7 +182,7 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05, most: float = 16.25
     df = with_matches(df, "long", TOKEN)
     known = [_spans(F.filter(F.col(name), _at_least(least)), k, name) for k, (name, _, _, least) in enumerate(FORMS)]
     df = df.withColumn("found", F.array_sort(F.concat(*known)))
-    df = df.withColumn("long", F.filter("long", lambda m: ~F.exists(
+    df = df.withColumn("long", F.filter("long", lambda m: (F.length(F.rtrim(m["value"], F.lit("="))) > 1) & ~F.exists(
         "found", lambda f: (f["start"] < m["end"]) & (f["end"] > m["start"]))))
     df = df.withColumn("words", F.when(F.size("long") > 0, F.regexp_replace(
         F.regexp_replace("text", TOKEN, ""), "[^A-Za-z]+", "")))

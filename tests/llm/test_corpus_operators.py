@@ -206,6 +206,21 @@ def test_secrets(documents, odd):
     assert secrets.find_secrets(documents([])).count() == 0
 
 
+def test_few_keys_and_keys_without_digits(documents):
+    rng = random.Random(17)  # made-up keys
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    key = "".join(rng.choices(letters, k=28))
+    ruler = "=" * 30 + " " + "-" * 30 + " x" + "=" * 30
+    text = lambda k: f"{prose(rng, 40)} {k} {ruler} /usr/local/lib/python/site/packages {prose(rng, 40)}"
+    def spans(rows):
+        return {r.doc_id: [dict(rows)[r.doc_id][s.start:s.end] for s in r.spans]
+                for r in secrets.find_secrets(documents(rows)).collect()}
+    assert spans([(1, text(key)), (2, text("plain"))]) == {1: [key], 2: []}
+    many = {i: "".join(rng.choices(letters, k=28)) for i in range(100)}
+    found = spans([(i, text(k)) for i, k in many.items()])
+    assert sum(found[i] == [k] for i, k in many.items()) >= 90
+
+
 @pytest.mark.parametrize("block", [4096, 8])
 def test_ngram_join_equals_brute_force(documents, odd, block):
     rng = random.Random(8)
