@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightlog.llm import mixing, toxicity
+from nightlog.llm import languages, mixing, toxicity
+from nightlog.llm.alignment import align
 from nightlog.llm.digest_index import new_index
 from nightlog.llm.ngram_join import similar_documents
 from nightlog.llm.packing import pack
@@ -14,6 +15,7 @@ from nightlog.llm.privacy import KINDS, sanitise
 from nightlog.llm.secrets import FORMS, find_secrets
 from nightlog.llm.tables import read_table, spans_text
 from nightlog.llm.tokens import default_folder
+from nightlog.llm.whitening import whiten
 
 #: Documents with this score count as toxic.
 TOXIC = 0.7
@@ -105,3 +107,25 @@ def mixture_rates(spark: SparkSession, base: str) -> DataFrame:
     """How often each document should be drawn for the wanted mix of languages and quality."""
     domains = mixing.learn_domains(labelled_domains(spark, base))
     return mixing.mix(read_table(spark, base, "documents"), domains, TARGETS, default_folder())
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Embeddings on their four main components, whitened: one row per vector and component."""
+    found = whiten(read_table(spark, base, "embeddings"), components=4)
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "c")
+    return found.select("vec_id", "n", "deviation", "identity_error", each).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error")
+
+
+def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document."""
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return align(read_table(spark, base, "documents"), default_folder()).select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of each document, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, base, "documents")
+    known = languages.learn(docs.where(~held_out()))
+    return languages.identify(docs, known).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

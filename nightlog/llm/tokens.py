@@ -1,4 +1,4 @@
-"""The byte-level BPE tokenizer, loaded once in each Python worker."""
+"""The tokenizers, loaded once in each Python worker."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import base64
 import functools
 import os
 
+import sentencepiece
 import tiktoken
 
 #: How the vocabulary splits text before merging bytes.
@@ -25,3 +26,31 @@ def byte_bpe(folder: str) -> tiktoken.Encoding:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
     return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks,
                              special_tokens=dict([END_OF_TEXT]))
+
+
+@functools.lru_cache(maxsize=2)
+def piece_bpe(folder: str) -> sentencepiece.SentencePieceProcessor:
+    """``piece_bpe_32k`` from ``folder``; it puts a space before each text."""
+    return sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
+
+
+@functools.lru_cache(maxsize=2)
+def byte_tokens(folder: str) -> list[bytes]:
+    """The bytes of each id of :func:`byte_bpe`."""
+    encoding = byte_bpe(folder)
+    return [encoding.decode_single_token_bytes(i) for i in range(encoding.n_vocab)]
+
+
+@functools.lru_cache(maxsize=2)
+def piece_tokens(folder: str) -> list[bytes]:
+    """The bytes of each id of :func:`piece_bpe`. Ids that stand for no text get a byte that no
+    text holds."""
+    model = piece_bpe(folder)
+
+    def spelt(i: int) -> bytes:
+        piece = model.id_to_piece(i)
+        if model.is_byte(i):
+            return bytes([int(piece[3:5], 16)])
+        return b"\xff" if model.is_control(i) or model.is_unknown(i) else piece.replace("\u2581", " ").encode()
+
+    return [spelt(i) for i in range(model.get_piece_size())]
