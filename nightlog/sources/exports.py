@@ -4,18 +4,21 @@
 ``...-traces-SUBSYSTEMS.parket`` and ``...-traces-TELESCOPES.parket`` those of subsystems and
 telescopes, and ``...-meta.parket`` the observations. Instrument and period stand only in
 the name, where characters that a file name cannot hold are percent-encoded. A file may also
-be a folder of Parquet parts. All files of a kind are read in one scan.
+be a folder of Parquet parts. Files of a kind whose columns have the same types are read in one
+scan; types differ because pandas stores whole numbers as floating point once one is missing.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nightlog.functions.time import from_micros
 from nightlog.schema import KEY, LINE_SCHEMA, LOG_TABLES, OBSERVATION_SCHEMA, SOURCE_RANK
-from nightlog.sources.tables import as_line_frame
+from nightlog.sources.tables import as_declared, as_line_frame
 
 ENDINGS = {"inst_lines": "traces", "subsys_lines": "traces-SUBSYSTEMS", "tel_lines": "traces-TELESCOPES",
            "observations": "meta"}
@@ -37,20 +40,40 @@ def _decoded(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
+def _types(spark: SparkSession, files: str, wanted: T.StructType) -> dict[T.StructType, list[str]]:
+    """The files that match ``files``, by the types of their ``wanted`` columns. Only footers are
+    read, in a session of their own, where times in nanoseconds count as whole numbers."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(files)
+    system = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    out: dict[T.StructType, list[str]] = {}
+    for status in system.globStatus(pattern) or []:
+        path = status.getPath().toString()
+        times = (T.TimestampType, T.TimestampNTZType)
+        fields = [T.StructField(f.name, T.LongType() if isinstance(f.dataType, times) else f.dataType)
+                  for f in session.read.parquet(path).schema if f.name in wanted.names]
+        out.setdefault(T.StructType(sorted(fields, key=lambda f: f.name)), []).append(path)
+    return out
+
+
 def _read(spark: SparkSession, folder: str, table: str, schema: T.StructType) -> DataFrame:
     """All files of one kind with ``instrument``, ``period`` and ``_row``, the place in the file."""
     ending = ENDINGS[table]
-    files = f"{folder.rstrip('/')}/*-{ending}.parket"
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(files)
-    system = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not system.globStatus(pattern):
-        kinds = [*schema.fields, *[T.StructField(c, T.StringType()) for c in FROM_NAME], T.StructField("_row", T.LongType())]
-        return spark.createDataFrame([], T.StructType(kinds))
     name = rf"([^/]*)-([^/-]*)-{ending}\.parket(?:/[^/]*)?$"
     path = _decoded(F.col("_metadata.file_path"))
-    return spark.read.schema(schema).parquet(files).select(
-        "*", *[_decoded(F.regexp_extract(path, name, i + 1)).alias(c) for i, c in enumerate(FROM_NAME)],
-        F.col("_metadata.row_index").alias("_row"))
+    dataset = [_decoded(F.regexp_extract(path, name, i + 1)).alias(c) for i, c in enumerate(FROM_NAME)]
+    frames = []
+    for types, files in _types(spark, f"{folder.rstrip('/')}/*-{ending}.parket", schema).items():
+        have = {f.name: f.dataType for f in types}
+        columns = [as_declared(f.name, have[f.name], f.dataType, table) if f.name in have else F.lit(None).cast(f.dataType)
+                   for f in schema]
+        frames.append(spark.read.schema(types).parquet(*files).select(
+            *[c.alias(f.name) for c, f in zip(columns, schema, strict=True)], *dataset, F.col("_metadata.row_index").alias("_row")))
+    if not frames:
+        kinds = [*schema.fields, *[T.StructField(c, T.StringType()) for c in FROM_NAME], T.StructField("_row", T.LongType())]
+        return spark.createDataFrame([], T.StructType(kinds))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def _stored(schema: T.StructType, without: tuple[str, ...], extra: str) -> T.StructType:

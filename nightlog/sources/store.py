@@ -4,7 +4,8 @@ The log store is Parquet partitioned by ``instrument, period, source_rank``; a s
 already present is never read from the raw tables or written again. The observation
 store is a sequence of immutable versions (``version=N`` folders); a load merges new
 rows by key into a new version only when something changed, so loading the same
-table twice leaves the store as it was.
+table twice leaves the store as it was. A version counts once its write was finished; the
+folder that an interrupted load leaves behind is ignored, and the next load goes on after it.
 """
 
 from __future__ import annotations
@@ -169,15 +170,16 @@ def split_observations(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, quarantined
 
 
-def _versions(spark: SparkSession, store: str) -> list[int]:
-    return sorted(int(d.split("=", 1)[1]) for d in _list_dirs(spark, store) if d.startswith("version="))
+def _versions(spark: SparkSession, store: str) -> tuple[list[int], int]:
+    """The finished versions of ``store``, and the number for the next one. Spark writes the
+    ``_SUCCESS`` file last, so a version without it was cut off."""
+    found = sorted(int(d.split("=", 1)[1]) for d in _list_dirs(spark, store) if d.startswith("version="))
+    return [v for v in found if _exists(spark, f"{store}/version={v}/_SUCCESS")], max(found, default=0) + 1
 
 
 def read_observation_store(spark: SparkSession, store: str) -> DataFrame | None:
-    v = _versions(spark, store)
-    if not v:
-        return None
-    return spark.read.parquet(f"{store}/version={v[-1]}")
+    versions, _ = _versions(spark, store)
+    return spark.read.parquet(f"{store}/version={versions[-1]}") if versions else None
 
 
 def ingest_observations(spark: SparkSession, base: str, store: str, quarantine: str) -> int:
@@ -194,7 +196,7 @@ def ingest_observations(spark: SparkSession, base: str, store: str, quarantine:
     if not bad.isEmpty():
         bad.write.mode("append").parquet(quarantine)
     new = renamed_observations(good)
-    versions = _versions(spark, store)
+    versions, following = _versions(spark, store)
     current = read_observation_store(spark, store)
     if current is not None:
         changed = new.exceptAll(current.select(*OBS_STORE_COLUMNS))
@@ -203,6 +205,7 @@ def ingest_observations(spark: SparkSession, base: str, store: str, quarantine:
         merged = new.unionByName(current.join(new.select(*KEY), KEY, "left_anti").select(*OBS_STORE_COLUMNS))
     else:
         merged = new
-    version = (versions[-1] + 1) if versions else 1
-    merged.write.mode("errorifexists").parquet(f"{store}/version={version}")
-    return version
+    # some clusters leave the marker out unless told to write it
+    marked = merged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    marked.mode("errorifexists").parquet(f"{store}/version={following}")
+    return following

@@ -50,18 +50,36 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+_NUMBERS = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType)
 _CASTABLE = {
-    T.LongType: (T.LongType, T.IntegerType, T.ShortType, T.ByteType),
+    # pandas stores whole numbers and flags with missing values as floating point.
+    T.LongType: _NUMBERS,
     T.IntegerType: (T.IntegerType, T.ShortType, T.ByteType),
-    T.DoubleType: (T.DoubleType, T.FloatType, T.LongType, T.IntegerType, T.DecimalType),
-    T.BooleanType: (T.BooleanType,),
+    T.DoubleType: (*_NUMBERS, T.DecimalType),
+    T.BooleanType: (T.BooleanType, *_NUMBERS),
     # An all-null column written by Arrow reads back as int; numbers and flags cast to text.
-    T.StringType: (T.StringType, T.NullType, T.IntegerType, T.LongType, T.ShortType, T.ByteType,
-                   T.DoubleType, T.FloatType, T.BooleanType),
+    T.StringType: (T.StringType, *_NUMBERS, T.BooleanType),
     T.TimestampNTZType: (T.TimestampNTZType, T.TimestampType, T.DateType),
 }
 
 
+def as_declared(name: str, have: T.DataType, want: T.DataType, source: str) -> Column:
+    """Column ``name`` of type ``have`` as ``want``; raises :class:`SchemaMismatch` if that type
+    cannot represent it. For whole numbers and flags, not-a-number counts as missing, and a
+    fraction fails when its row is read."""
+    c = F.col(f"`{name}`")
+    if have == want:
+        return c
+    if not isinstance(have, (*_CASTABLE.get(type(want), (type(want),)), T.NullType)):
+        raise SchemaMismatch(
+            f"{source}: column {name!r} is {have.simpleString()}, which does not cast to {want.simpleString()}")
+    if isinstance(have, (T.DoubleType, T.FloatType)) and isinstance(want, (T.LongType, T.BooleanType)):
+        there = F.when(~F.isnan(c), c)
+        fraction = F.raise_error(F.concat(F.lit(f"{source}: column {name!r} holds the fraction "), c.cast("string")))
+        return F.when(there != F.rint(there), fraction.cast(want)).otherwise(there.cast(want))
+    return c.cast(want)
+
+
 def conform(df: DataFrame, schema: T.StructType, source: str, required=()) -> DataFrame:
     """Cast ``df`` to ``schema`` by column name.
 
@@ -77,15 +95,7 @@ def conform(df: DataFrame, schema: T.StructType, source: str, required=()) -> Da
                 raise SchemaMismatch(f"{source}: required column {field.name!r} is missing")
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
-        have = stored[field.name]
-        allowed = _CASTABLE.get(type(field.dataType), (type(field.dataType),))
-        if not isinstance(have, allowed + (T.NullType,)):
-            raise SchemaMismatch(
-                f"{source}: column {field.name!r} is {have.simpleString()}, "
-                f"which does not cast to {field.dataType.simpleString()}"
-            )
-        c = F.col(field.name)
-        cols.append((c if have == field.dataType else c.cast(field.dataType)).alias(field.name))
+        cols.append(as_declared(field.name, stored[field.name], field.dataType, source).alias(field.name))
     return df.select(*cols)
 
 

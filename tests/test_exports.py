@@ -55,3 +55,32 @@ def test_outcome_of_each_line(spark, folder):
 def test_folder_without_files(spark, tmp_path):
     assert read_export_lines(spark, str(tmp_path)).count() == 0
     assert read_export_observations(spark, str(tmp_path)).count() == 0
+
+
+def test_whole_numbers_stored_as_floating_point(spark, tmp_path):
+    """pandas turns a column of whole numbers into floating point as soon as one is missing."""
+    rows = [line(2**52 + 1, 1, 7, "a", procid=2**40 + 1), line(2, 2, None, None, procid=None)]
+    log_file(tmp_path, "MATISSE-1d-traces.parket", rows, "ns")
+    log_file(tmp_path, "MATISSE-1w-traces.parket", [line(3, 3, 8, "c", procid=5)], "us")
+    assert str(pd.read_parquet(tmp_path / "MATISSE-1d-traces.parket")["procid"].dtype) == "float64"
+    found = read_export_lines(spark, str(tmp_path)).select("line_id", "procid", "trace_id", "ts", "logtext").collect()
+    assert sorted(map(tuple, found)) == [
+        (2, None, None, at(2), None), (3, 5, 8, at(3), "c"), (2**52 + 1, 2**40 + 1, 7, at(1), "a")]
+
+
+def test_flags_and_seconds_with_missing_values(spark, tmp_path):
+    made = pd.DataFrame({"START": pd.to_datetime(TIMES), "END": pd.to_datetime([None, TIMES[1]]), "ERROR": [1.0, 0.0],
+                         "TIMEOUT": [None, 1.0], "Aborted": pd.array([True, None], "boolean"), "SECONDS": [3, 4], "TEL": [None, None]})
+    made.to_parquet(tmp_path / "MATISSE-1d-meta.parket")
+    meta_file(tmp_path, "MATISSE-1w-meta.parket", [True], None)
+    found = {(r.period, r.trace_id): r for r in read_export_observations(spark, str(tmp_path)).collect()}
+    first, second = found["1d", 0], found["1d", 1]
+    assert (first.ERROR, first.TIMEOUT, first.Aborted, first.SECONDS, first.END, first.TEL) == (True, None, True, 3.0, None, None)
+    assert (second.ERROR, second.TIMEOUT, second.Aborted, second.END) == (False, True, None, TIMES[1])
+    assert found["1w", 0].ERROR is True and len(found) == 3
+
+
+def test_a_fraction_where_whole_numbers_belong_is_an_error(spark, tmp_path):
+    log_file(tmp_path, "MATISSE-1d-traces.parket", [line(1, 1, 7, "a", procid=1.5)], "us")
+    with pytest.raises(Exception, match="procid.*1.5"):
+        read_export_lines(spark, str(tmp_path)).collect()

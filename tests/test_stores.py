@@ -1,6 +1,7 @@
 """Log store and observation store: declared schemas, slice skipping, quarantine, reruns."""
 
 import os
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -98,3 +99,23 @@ def test_rerun_with_a_name_that_folders_escape(spark, tmp_path):
     assert store.ingest_log_store(spark, d, s, ["inst_lines"]) == 1
     assert store.ingest_log_store(spark, d, s, ["inst_lines"]) == 0
     assert [(r["instrument"], r["line_id"]) for r in store.read_log_store(spark, s).collect()] == [("UT1:X", 1)]
+
+
+def test_a_load_goes_on_after_one_that_was_cut_off(spark, tmp_path):
+    d, s, q = (str(tmp_path / name) for name in ("raw", "obs", "quarantine"))
+    os.makedirs(d)
+    rows = [{"trace_id": 1, "instrument": "M", "period": "1d", "START": at(0), "ERROR": True}]
+    write_obs(os.path.join(d, "observations.parquet"), rows)
+    os.makedirs(os.path.join(s, "version=1", "_temporary", "0"))  # cut off before any file was moved
+    assert store.read_observation_store(spark, s) is None
+    assert store.ingest_observations(spark, d, s, q) == 2
+    cut = os.path.join(s, "version=3")
+    os.makedirs(cut)  # cut off while files were moved
+    for name in _files(os.path.join(s, "version=2")):
+        shutil.copy(name, cut)
+        with open(os.path.join(cut, "part-rest.parquet"), "wb") as half:
+            half.write(b"PAR1")
+    assert store.ingest_observations(spark, d, s, q) == 2
+    write_obs(os.path.join(d, "observations.parquet"), [*rows, {**rows[0], "trace_id": 2}])
+    assert store.ingest_observations(spark, d, s, q) == 4
+    assert sorted(r["trace_id"] for r in store.read_observation_store(spark, s).collect()) == [1, 2]
