@@ -368,7 +368,11 @@ def nb_top_tokens(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
 
 def nb_predict(spark: SparkSession, base: str) -> DataFrame:
     """Score every observation with a model fitted on the training traces."""
-    tokens, obs = _nb_inputs(spark, base)
+    return _nb_scores(*_nb_inputs(spark, base))
+
+
+def _nb_scores(tokens: DataFrame, obs: DataFrame) -> DataFrame:
+    spark = tokens.sparkSession
     model = write_table(models.nb_train(tokens, models.training_traces(obs)),
                         new_run_dir(spark, "nb_model") + "/model")
     all_obs = obs.select(*KEY, F.col("ERROR").alias("is_error"))
@@ -412,12 +416,17 @@ def sentiment_labels(spark: SparkSession, base: str) -> DataFrame:
     return models.sentiment_labels(read_all_lines(spark, base), read_tone_words(spark, base))
 
 
+def _both_models(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Naive Bayes scores and sentiment labels of all traces, from one reading of the logs."""
+    tokens, sentiment = models.tokens_and_sentiment(read_all_lines(spark, base), read_tone_words(spark, base))
+    return _nb_scores(tokens, read_observations(spark, base)), sentiment
+
+
 def nb_sa_correlation(spark: SparkSession, base: str) -> DataFrame:
-    return models.nb_sa_correlation(nb_predict(spark, base), sentiment_labels(spark, base))
+    """How far Naive Bayes and each sentiment score agree."""
+    return models.nb_sa_correlation(*_both_models(spark, base))
 
 
 def score_examples(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
-    return models.score_examples(
-        nb_predict(spark, base), sentiment_labels(spark, base), read_all_lines(spark, base),
-        read_tone_words(spark, base), k,
-    )
+    """Traces on which Naive Bayes and each sentiment score agree or differ most clearly."""
+    return models.score_examples(*_both_models(spark, base), read_all_lines(spark, base), read_tone_words(spark, base), k)
