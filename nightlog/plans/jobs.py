@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightlog.operators import approx, commands, failures, models, nights, profile, quality, text, timeline, traces
+from nightlog.operators import approx, calls, commands, failures, models, nights, profile, quality, text, timeline, traces
 from nightlog.plans.io import write_table
 from nightlog.schema import KEY, RECORD
 from nightlog.session import checkpoint_root, new_run_dir
@@ -321,6 +321,11 @@ def command_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return commands.command_outcomes(_flow(spark, base).filled(), read_observations(spark, base))
 
 
+def command_call_tree(spark: SparkSession, base: str) -> DataFrame:
+    """Which command was called inside which, and who started the chain."""
+    return calls.call_tree(_messages(spark, base))
+
+
 def command_sequence_diagram(spark: SparkSession, base: str) -> DataFrame:
     """End to end: messages, exchanges, filled gaps and arrows, each written as a table."""
     run = new_run_dir(spark, "sequence_diagram")
