@@ -99,3 +99,35 @@ def similar_failures(lines: DataFrame, obs: DataFrame, hot_rows: int | None = No
     return failed.join(best, KEY, "left").select(
         *KEY, "n_messages", (-F.col("best.found.order")).alias("similar_trace_id"),
         F.coalesce("best.n_shared", F.lit(0)).alias("n_shared"), F.coalesce("best.similarity", F.lit(0.0)).alias("similarity"))
+
+
+def new_in_failure(lines: DataFrame, obs: DataFrame, hot_rows: int | None = None) -> DataFrame:
+    """Messages (without digits) of failed observations that no earlier successful run of the same
+    template had logged.
+
+    For each template and message, the earliest successful run that logged it decides: the
+    message is new in every failure that did not start later. Failures without an earlier
+    successful run, and observations without a template, are left out.
+    """
+    checkpoint_root(lines.sparkSession)
+    runs = [*DATASET, "TPL_ID"]
+    timed = obs.where(F.col("START").isNotNull() & F.col("TPL_ID").isNotNull()).dropDuplicates(KEY).select(
+        *KEY, "TPL_ID", micros("START").alias("start"), F.coalesce("ERROR", F.lit(False)).alias("failed"),
+        (~F.coalesce("ERROR", F.lit(True)) & ~F.coalesce("Aborted", F.lit(False))).alias("good"))
+    starts = timed.groupBy(*runs, "start").agg(F.count_if("good").alias("n"))
+
+    def build(df: DataFrame, hot: bool) -> DataFrame:
+        scan = Scan(runs, [F.col("start")], F.struct("start"), F.floor(F.col("start") / 86_400_000_000) if hot else None)
+        return scan.running_sum(scan.with_chunk(df), "n", "upto")
+
+    before = run_split(starts, runs, build, hot_rows).select(*runs, "start", (F.col("upto") - F.col("n")).alias("n_runs"))
+    wanted = timed.where(F.col("failed") | F.col("good")).join(before, [*runs, "start"]).where(F.col("good") | (F.col("n_runs") > 0)).checkpoint()
+    found = lines.where(F.col("logtext").isNotNull()).select(
+        *KEY, *RECORD, "ts", "logtype", strip_digits("logtext").alias("message"))
+    logged = found.dropDuplicates([*KEY, *RECORD]).groupBy(*KEY, "message").agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max(F.coalesce(F.col("logtype") == "ERR", F.lit(False))).alias("is_err"))
+    logged = logged.join(wanted, KEY).checkpoint()
+    first = logged.where("good").groupBy(*runs, "message").agg(F.min("start").alias("first_start"))
+    return logged.where("failed").join(first, [*runs, "message"], "left").where(
+        F.col("first_start").isNull() | (F.col("first_start") >= F.col("start"))).select(
+        *KEY, "message", "n", "first_ts", "is_err", "n_runs")

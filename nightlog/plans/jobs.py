@@ -8,7 +8,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightlog.operators import approx, calls, commands, failures, models, nights, profile, quality, text, timeline, traces
+from nightlog.operators import (
+    approx,
+    calls,
+    changes,
+    commands,
+    event_order,
+    failures,
+    models,
+    nights,
+    observations,
+    profile,
+    quality,
+    text,
+    timeline,
+    traces,
+)
 from nightlog.plans.io import write_table
 from nightlog.schema import KEY, RECORD
 from nightlog.session import checkpoint_root, new_run_dir
@@ -435,3 +450,31 @@ def nb_sa_correlation(spark: SparkSession, base: str) -> DataFrame:
 def score_examples(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     """Traces on which Naive Bayes and each sentiment score agree or differ most clearly."""
     return models.score_examples(*_both_models(spark, base), read_all_lines(spark, base), read_tone_words(spark, base), k)
+
+
+# --- failures and their history --------------------------------------------------------------
+
+
+def time_to_failure(spark: SparkSession, base: str) -> DataFrame:
+    """How the chance of running without failure falls with time, per template."""
+    return observations.time_to_failure(read_observations(spark, base))
+
+
+def telescope_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """When several observations are recorded on the same telescope, and which."""
+    return observations.telescope_conflicts(read_observations(spark, base))
+
+
+def error_rate_changes(spark: SparkSession, base: str) -> DataFrame:
+    """When each system's error rate changed, and the rate before and after."""
+    return changes.error_rate_changes(read_all_lines(spark, base))
+
+
+def unusual_event_order(spark: SparkSession, base: str) -> DataFrame:
+    """How unusual the order of events in each trace is, and its strangest step."""
+    return event_order.unusual_event_order(read_all_lines(spark, base), read_observations(spark, base))
+
+
+def new_in_failure(spark: SparkSession, base: str) -> DataFrame:
+    """Messages of failed observations that no earlier successful run had logged."""
+    return failures.new_in_failure(read_all_lines(spark, base), read_observations(spark, base))
