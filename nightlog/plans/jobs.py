@@ -15,6 +15,8 @@ from nightlog.operators import (
     commands,
     event_order,
     failures,
+    message_types,
+    missing,
     models,
     nights,
     observations,
@@ -341,6 +343,20 @@ def command_call_tree(spark: SparkSession, base: str) -> DataFrame:
     return calls.call_tree(_messages(spark, base))
 
 
+def missing_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Infer the command messages that the logs lack, and write how well that works.
+
+    As a test, a fifth of the messages of every fifth trace is hidden from the job; the table
+    ``recovered`` says how many of them it found, per phase.
+    """
+    run = new_run_dir(spark, "missing_messages")
+    messages = commands.distinct_command_messages(_messages(spark, base)).where(F.col("ts").isNotNull() & F.col("system").isNotNull())
+    messages = write_table(messages.withColumn("hidden", models.holdout() & (F.pmod("line_id", F.lit(5)) == 0)), run + "/messages")
+    inferred = write_table(missing.infer_missing(messages.where("not hidden")), run + "/inferred")
+    write_table(missing.recovered(messages.where("hidden"), inferred), run + "/recovered")
+    return inferred
+
+
 def command_sequence_diagram(spark: SparkSession, base: str) -> DataFrame:
     """End to end: messages, exchanges, filled gaps and arrows, each written as a table."""
     run = new_run_dir(spark, "sequence_diagram")
@@ -478,3 +494,11 @@ def unusual_event_order(spark: SparkSession, base: str) -> DataFrame:
 def new_in_failure(spark: SparkSession, base: str) -> DataFrame:
     """Messages of failed observations that no earlier successful run had logged."""
     return failures.new_in_failure(read_all_lines(spark, base), read_observations(spark, base))
+
+
+def log_message_types(spark: SparkSession, base: str) -> DataFrame:
+    """The kinds of message in the logs; writes the type of every distinct text."""
+    run = new_run_dir(spark, "message_types")
+    uses = write_table(message_types.traces_of_texts(read_all_lines(spark, base)), run + "/uses")
+    types = write_table(message_types.text_types(uses.select("instrument", "logtext").distinct()), run + "/types")
+    return message_types.message_types(uses, types)
