@@ -22,6 +22,7 @@ from nightlog.operators import (
     observations,
     profile,
     quality,
+    sequences,
     text,
     timeline,
     traces,
@@ -502,3 +503,8 @@ def log_message_types(spark: SparkSession, base: str) -> DataFrame:
     uses = write_table(message_types.traces_of_texts(read_all_lines(spark, base)), run + "/uses")
     types = write_table(message_types.text_types(uses.select("instrument", "logtext").distinct()), run + "/types")
     return message_types.message_types(uses, types)
+
+
+def failure_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Sequences of log events that are typical of failed observations."""
+    return sequences.failure_sequences(read_all_lines(spark, base), read_observations(spark, base))
