@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 
 from nightlog.llm.bytes_of_text import LOWER, pieces, words
 from nightlog.llm.tables import stored, texts
-from nightlog.llm.tokens import byte_bpe
+from nightlog.llm.tokens import counted
 from nightlog.operators.partitioning import spread
 
 FEATURES = 256
-STEPS = 40
+#: The mix is met if every domain's share is this close to its target. Where the documents cannot
+#: meet it, the search ends once a step changes all shares by less than ``STILL``.
+NEAR, STILL = 1e-3, 1e-5
 
 
 def features(column: pa.Array) -> np.ndarray:
@@ -99,13 +101,14 @@ def mix(docs: DataFrame, domains: Domains, targets: dict[str, float], tokenizer_
 
     ``targets`` are relative weights of the domains, 0 where missing; ``keep`` is the wanted
     total as a share of all tokens, or less where a domain has too little text for it at ``most``
-    draws of each document; domains that no document belongs to do not lower it. ``rate`` is how often a document should be drawn, at most
-    ``most`` times; ``copies`` rounds it up or down by chance, the same way in every run. A
+    draws of each document; domains that no document belongs to do not lower it. Targets
+    that no rates can meet are met as closely as possible. ``rate`` is how often a document should
+    be drawn, at most ``most`` times; ``copies`` rounds it up or down by chance, the same way in every run. A
     missing or empty text has size 0 and does not count for the sums. Rows that share a
     ``doc_id`` are drawn alike.
     """
     def describe(batches):
-        encode = byte_bpe(tokenizer_folder).encode_ordinary
+        encode = counted(tokenizer_folder)
         for whole in batches:
             for at in range(0, whole.num_rows, 2000):
                 batch = whole.slice(at, 2000)
@@ -145,11 +148,14 @@ def mix(docs: DataFrame, domains: Domains, targets: dict[str, float], tokenizer_
         keep = min([keep, *(most * natural[k] / total / wanted[k] for k in present)])
     wanted = keep * wanted
     steps: list[np.ndarray] = []
-    for _ in range(STEPS):
-        miss = sums(steps) / total - wanted
-        if np.abs(miss).max() < 1e-3:
+    miss, length = natural / total - wanted, 1.0
+    while np.abs(miss).max() >= NEAR:
+        steps.append(length * miss / scale)
+        before, miss = miss, sums(steps) / total - wanted
+        if np.abs(miss - before).max() < STILL:
             break
-        steps.append(miss / scale)
+        # too long a step leads past the optimum
+        length *= 1.0 if np.sum(miss**2 / scale) < np.sum(before**2 / scale) else 0.5
 
     def draw(batches):
         for batch in batches:

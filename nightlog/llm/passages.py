@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightlog.llm.bytes_of_text import buffers, pieces, range_hashes, words
-from nightlog.llm.tables import stored, texts
+from nightlog.llm.tables import filter_of, may_hold, stored, texts
 from nightlog.operators.partitioning import spread
 
 #: A run has at least so many sentences and words; longer sentences are cut.
@@ -65,33 +65,44 @@ def _stretches(hashes: np.ndarray) -> np.ndarray:
     return np.stack([taken, taken + STRETCH], 1)
 
 
-def _hash_runs(batches):
-    for batch in batches:
-        for row, offsets, data in pieces(batch.column(1)):
-            found = words(offsets, data)
-            docs, hashes, starts, ends, again = [], [], [], [], []
-            for i, (a, b) in enumerate(zip(found.rows[:-1].tolist(), found.rows[1:].tolist(), strict=True)):
-                if b - a < WORDS:
-                    continue
-                lo, hi = int(offsets[i]), int(offsets[i + 1])
-                runs = np.concatenate([_runs(_sentences(data[lo:hi], found.starts[a:b] - lo, found.ends[a:b] - lo)),
-                                       _stretches(found.hashes[a:b])])
-                runs = np.unique(runs, axis=0)
-                if not len(runs):
-                    continue
-                values = range_hashes(found.hashes[a:b], runs[:, 0], runs[:, 1])
-                repeated = np.ones(len(values), bool)
-                repeated[np.unique(values, return_index=True)[1]] = False
-                docs.append(np.full(len(runs), row + i))
-                hashes.append(values)
-                starts.append(found.starts[a + runs[:, 0]] - lo)
-                ends.append(found.ends[a + runs[:, 1] - 1] - lo)
-                again.append(repeated)
-            if docs:
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(np.concatenate(docs))), pa.array(np.concatenate(hashes).view(np.int64)),
-                     pa.array(np.concatenate(starts).astype(np.int32)), pa.array(np.concatenate(ends).astype(np.int32)),
-                     pa.array(np.concatenate(again))], names=["doc_id", "run", "start", "end", "again"])
+def _hash_runs(shared: np.ndarray):
+    """Runs of every text. ``part`` tells the texts of one id apart: their digest if ``shared``
+    holds the id, else 0."""
+    def run(batches):
+        for batch in batches:
+            ids, digests = (batch.column(k).to_numpy() for k in (0, 2))
+            yield from _runs_of(batch, np.where(may_hold(shared, ids), digests, 0))
+
+    return run
+
+
+def _runs_of(batch: pa.RecordBatch, part: np.ndarray):
+    for row, offsets, data in pieces(batch.column(1)):
+        found = words(offsets, data)
+        docs, hashes, starts, ends, again = [], [], [], [], []
+        for i, (a, b) in enumerate(zip(found.rows[:-1].tolist(), found.rows[1:].tolist(), strict=True)):
+            if b - a < WORDS:
+                continue
+            lo, hi = int(offsets[i]), int(offsets[i + 1])
+            runs = np.concatenate([_runs(_sentences(data[lo:hi], found.starts[a:b] - lo, found.ends[a:b] - lo)),
+                                   _stretches(found.hashes[a:b])])
+            runs = np.unique(runs, axis=0)
+            if not len(runs):
+                continue
+            values = range_hashes(found.hashes[a:b], runs[:, 0], runs[:, 1])
+            repeated = np.ones(len(values), bool)
+            repeated[np.unique(values, return_index=True)[1]] = False
+            docs.append(np.full(len(runs), row + i))
+            hashes.append(values)
+            starts.append(found.starts[a + runs[:, 0]] - lo)
+            ends.append(found.ends[a + runs[:, 1] - 1] - lo)
+            again.append(repeated)
+        if docs:
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(np.concatenate(docs))), pa.array(part[np.concatenate(docs)]),
+                 pa.array(np.concatenate(hashes).view(np.int64)),
+                 pa.array(np.concatenate(starts).astype(np.int32)), pa.array(np.concatenate(ends).astype(np.int32)),
+                 pa.array(np.concatenate(again))], names=["doc_id", "part", "run", "start", "end", "again"])
 
 
 _REMOVED = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -131,15 +142,18 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     all words, whatever the case of A-Z and the white space, or if any 50 words in a row do. Where
     a passage begins or ends in mid-sentence, fewer than ``WINDOW`` words of it may stay at that
     edge. A missing text comes back empty.
-    Rows that share a ``doc_id`` count as one document; rows without one are left whole.
+    Rows that share a ``doc_id`` count as one document, so nothing is removed from one text
+    because another text of the same id has it; rows without an id are left whole.
     """
     source = spread(texts(docs))
-    runs = stored(source.mapInArrow(_hash_runs, "doc_id bigint, run bigint, start int, end int, again boolean"), "runs")
-    keepers = runs.where("doc_id is not null").groupBy("run").agg(
-        F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last")).where("keeper <> last").select("run", "keeper")
+    named = source.where("doc_id is not null").withColumn("digest", F.xxhash64("text"))
+    shared = filter_of(named.groupBy("doc_id").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low <> high"), F.col("doc_id"))
+    runs = stored(named.mapInArrow(_hash_runs(shared), "doc_id bigint, part bigint, run bigint, start int, end int, again boolean"), "runs")
+    keepers = runs.groupBy("run").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last")).where("keeper <> last").select("run", "keeper")
     later = runs.where("not again").join(keepers, "run").where("doc_id > keeper")
-    repeated = later.select("doc_id", "start", "end").unionByName(runs.where("again").select("doc_id", "start", "end"))
-    ranges = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    marked = source.join(ranges.withColumnRenamed("doc_id", "of"), F.col("doc_id").eqNullSafe(F.col("of")), "left")
-    marked = marked.select("doc_id", "text", F.when(F.col("doc_id").isNotNull(), F.col("ranges")).alias("ranges"))
+    place = ["doc_id", "part", "start", "end"]
+    repeated = later.select(*place).unionByName(runs.where("again").select(*place))
+    ranges = repeated.groupBy(F.col("doc_id").alias("of"), "part").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    mine = (F.col("doc_id") == F.col("of")) & ((F.col("part") == 0) | (F.col("part") == F.xxhash64("text")))
+    marked = source.join(ranges, mine, "left").select("doc_id", "text", "ranges")
     return marked.mapInArrow(_cut, "doc_id bigint, text string, removed array<struct<start:int,end:int>>")

@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
@@ -78,12 +79,15 @@ def entities(text: str) -> list[tuple[int, int, int]]:
 
 
 def _around(text: str, start: int, end: int) -> list[str]:
-    """Lower-case words within ``REACH`` words of a span, on its line."""
-    line = text.rfind("\n", 0, start) + 1
-    left = _WORD.findall(text, max(line, start - 40 * REACH), start)[-REACH:]
-    stop = text.find("\n", end)
-    right = _WORD.findall(text, end, min(len(text) if stop < 0 else stop, end + 40 * REACH))[:REACH]
-    return [w.lower() for w in left + right]
+    """Lower-case words within ``REACH`` words of a span, on its line. The text before the span is
+    read in growing pieces, of which a first word that may be cut is left out."""
+    line, stop = text.rfind("\n", 0, start) + 1, text.find("\n", end)
+    right = islice(_WORD.finditer(text, end, len(text) if stop < 0 else stop), REACH)
+    left, begin, size = [], start, 10 * REACH
+    while begin > line and len(left) < REACH:
+        begin, size = max(line, start - size), 4 * size
+        left = [m for m in _WORD.finditer(text, begin, start) if m.start() > begin or begin == line]
+    return [m[0].lower() for m in (*left[-REACH:], *right)]
 
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))

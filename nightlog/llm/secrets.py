@@ -11,8 +11,7 @@ control that, every token is paired with a decoy of the same length, cut from th
 words of the same document. In each encoding and band of lengths, the share of decoys
 under a distance estimates the share of false findings, and tokens are reported up to
 the largest distance where that share stays under a bound. Bands with few likely secrets are
-judged together with their neighbours. If even all bands of an encoding have too few for an
-estimate, tokens are reported that are closer to random than every decoy.
+judged together with their neighbours.
 """
 
 from __future__ import annotations
@@ -45,6 +44,28 @@ ENCODINGS = {"hex": (16, (10 / 16, 6 / 16, 0, 0)), "base32": (32, (6 / 32, 0, 26
              "alphanumeric": (62, (10 / 62, 26 / 62, 26 / 62, 0)), "base64": (64, (10 / 64, 26 / 64, 26 / 64, 2 / 64))}
 
 
+#: Items that a running value is carried over at once.
+STRIDE = 64
+
+
+def running(items: Column, add) -> Column:
+    """For each of ``items`` what ``add(value, item)`` has made of 0 over the items before it.
+
+    Growing an array copies it each time, so this is done by strides: first over what whole
+    strides add up to, then inside each. A text with very many matches takes time in
+    proportion to them.
+    """
+    def grown(values: Column, start: Column, step) -> Column:
+        return F.aggregate(values, F.array(start), lambda done, x: F.concat(done, F.array(step(F.element_at(done, -1), x))))
+
+    zero = F.lit(0).cast("int")
+    first = F.sequence(zero, F.greatest(F.size(items) - 1, zero), F.lit(STRIDE))
+    stride = lambda at: F.slice(items, at + 1, F.lit(STRIDE))
+    starts = grown(first, zero, lambda value, at: F.aggregate(stride(at), value, add))
+    parts = F.zip_with(first, F.slice(starts, 1, F.size(first)), lambda at, start: F.slice(grown(stride(at), start, add), 1, F.size(stride(at))))
+    return F.flatten(parts)
+
+
 def with_matches(df: DataFrame, name: str, pattern: str, group: int = 0) -> DataFrame:
     """``df`` plus column ``name``: all matches of ``pattern`` in ``text`` as structs of
     ``start``, ``end`` (code points, from 0) and ``value``, the text of ``group``.
@@ -58,15 +79,33 @@ def with_matches(df: DataFrame, name: str, pattern: str, group: int = 0) -> Data
     df = df.withColumn("_value", F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else F.col("_whole"))
     df = df.withColumn("_gap", F.when(F.size("_whole") > 0, F.transform(F.split(text, pattern, -1), F.length)))
 
-    def following(done: Column, item: Column) -> Column:
-        start = F.coalesce(F.get(done, F.size(done) - 1)["end"], F.lit(0)) + item["_gap"]
-        return F.concat(done, F.array(F.struct(
-            start.alias("start"), (start + F.length(item["_whole"])).alias("end"), item["_value"].alias("value"))))
+    df = df.withColumn("_items", F.slice(F.arrays_zip("_whole", "_value", "_gap"), 1, F.size("_whole")))
+    df = df.withColumn("_before", F.when(F.size("_whole") > 0, running(
+        F.col("_items"), lambda at, item: at + item["_gap"] + F.length(item["_whole"]))))
+
+    def span(item: Column, before: Column) -> Column:
+        start = before + item["_gap"]
+        return F.struct(start.alias("start"), (start + F.length(item["_whole"])).alias("end"), item["_value"].alias("value"))
+
+    found = F.when(F.size("_whole") > 0, F.zip_with("_items", "_before", span)).otherwise(F.array().cast(SPANS))
+    return df.withColumn(name, found).drop("_whole", "_value", "_gap", "_items", "_before")
+
 
-    items = F.slice(F.arrays_zip("_whole", "_value", "_gap"), 1, F.size("_whole"))
-    none = F.array().cast(SPANS)
-    return df.withColumn(name, F.when(F.size("_whole") > 0, F.aggregate(items, none, following)).otherwise(none)).drop(
-        "_whole", "_value", "_gap")
+def with_separate(df: DataFrame, name: str, known: str) -> DataFrame:
+    """``df`` whose spans ``name``, which do not overlap each other, keep only those apart from all
+    spans of ``known``. In order of their starts, a span need only be compared with the furthest
+    end before it and with the start that follows."""
+    mixed = F.array_sort(F.concat(
+        F.transform(known, lambda f: F.struct(f["start"].alias("start"), f["end"].alias("end"), F.lit(-1).alias("place"))),
+        F.transform(name, lambda m, i: F.struct(m["start"].alias("start"), m["end"].alias("end"), i.alias("place")))))
+    df = df.withColumn("_mixed", F.when((F.size(name) > 0) & (F.size(known) > 0), mixed))
+    df = df.withColumn("_reached", running(F.col("_mixed"), lambda end, s: F.greatest(end, F.when(s["place"] < 0, s["end"]))))
+    following = F.slice("_mixed", 2, F.size("_mixed"))
+    df = df.withColumn("_apart", F.transform(F.filter(F.arrays_zip(
+        F.col("_mixed").alias("s"), F.col("_reached").alias("reached"), following.alias("next")), lambda z: (z["s"]["place"] >= 0) & (
+        z["reached"] <= z["s"]["start"]) & F.coalesce((z["next"]["place"] >= 0) | (z["next"]["start"] >= z["s"]["end"]), F.lit(True))),
+        lambda z: F.get(name, z["s"]["place"])))
+    return df.withColumn(name, F.coalesce("_apart", name)).drop("_mixed", "_reached", "_apart")
 
 
 def encoding(token: Column) -> Column:
@@ -152,7 +191,7 @@ def limits(scanned: DataFrame, false_share: float, most: float) -> dict[tuple[st
             real, fake = sum(table for b, table in bands.items() if abs(b - band) <= reach).cumsum(axis=1)
             if false_share * real[-1] >= 1:
                 break
-        good = np.flatnonzero(fake + 1 <= false_share * real if false_share * real[-1] >= 1 else fake == 0)
+        good = np.flatnonzero(fake <= false_share * real)
         if len(good):
             found[kind, band] = (int(good[-1]) + 1) * BIN
     return found
@@ -182,8 +221,7 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05, most: float = 16.25
     df = with_matches(df, "long", TOKEN)
     known = [_spans(F.filter(F.col(name), _at_least(least)), k, name) for k, (name, _, _, least) in enumerate(FORMS)]
     df = df.withColumn("found", F.array_sort(F.concat(*known)))
-    df = df.withColumn("long", F.filter("long", lambda m: (F.length(F.rtrim(m["value"], F.lit("="))) > 1) & ~F.exists(
-        "found", lambda f: (f["start"] < m["end"]) & (f["end"] > m["start"]))))
+    df = with_separate(df.withColumn("long", F.filter("long", lambda m: F.length(F.rtrim(m["value"], F.lit("="))) > 1)), "long", "found")
     df = df.withColumn("words", F.when(F.size("long") > 0, F.regexp_replace(
         F.regexp_replace("text", TOKEN, ""), "[^A-Za-z]+", "")))
     scanned = stored(df.select("doc_id", "found", tested(F.col("long"), F.col("words")).alias("tokens")), "secrets")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightlog.llm.tokens import byte_bpe
+from nightlog.llm.tokens import counted
 from nightlog.operators.partitioning import spread
 
 PIECE = 512
@@ -113,7 +113,7 @@ def with_token_trees(docs: DataFrame, tokenizer_folder: str) -> DataFrame:
     """
 
     def run(batches):
-        encode = byte_bpe(tokenizer_folder).encode_ordinary
+        encode = counted(tokenizer_folder)
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
@@ -140,7 +140,7 @@ def apply_edits(trees: DataFrame, tokenizer_folder: str) -> DataFrame:
     """
 
     def run(batches):
-        encode = byte_bpe(tokenizer_folder).encode_ordinary
+        encode = counted(tokenizer_folder)
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)

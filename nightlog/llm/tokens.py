@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+from collections.abc import Callable
 
 import sentencepiece
 import tiktoken
@@ -28,6 +29,12 @@ def byte_bpe(folder: str) -> tiktoken.Encoding:
                              special_tokens=dict([END_OF_TEXT]))
 
 
+def counted(folder: str) -> Callable[[str], list[int]]:
+    """Ids as training data has them: the end-of-text sign in a text is one id, as the tokenizers
+    library encodes it unless told otherwise."""
+    return functools.partial(byte_bpe(folder).encode, allowed_special={END_OF_TEXT[0]})
+
+
 @functools.lru_cache(maxsize=2)
 def piece_bpe(folder: str) -> sentencepiece.SentencePieceProcessor:
     """``piece_bpe_32k`` from ``folder``; it puts a space before each text."""

@@ -125,6 +125,29 @@ def test_repeated_passages_in_mid_sentence(documents):
             assert got[i].split()[:20] == text.split()[:20]
 
 
+def test_different_texts_under_one_id(documents):
+    rng = random.Random(21)
+    passage, own = (prose(rng, 90).replace(".", "") for _ in range(2))
+    short, long = f"{prose(rng, 20)} {passage}", f"{own} {prose(rng, 60)} {passage} {prose(rng, 300)}"
+    rows = [(1, f"{passage} {prose(rng, 10)}"), (5, short), (5, long), (5, long), (None, passage)]
+    got = remove_repeated(documents(rows)).collect()
+    by_start = {(r.doc_id, r.text[:20]): r.text for r in got}
+    assert len(got) == len(rows) and by_start[None, passage[:20]] == passage and by_start[1, passage[:20]] == rows[0][1]
+    for text in (short, long):  # each loses the passage, in its own place, and nothing else
+        left = by_start[5, text[:20]].split()
+        assert 90 - 48 <= len(text.split()) - len(left) <= 90 and left[:20] == text.split()[:20]
+    assert by_start[5, long[:20]].split()[-290:] == long.split()[-290:]
+
+
+def test_words_around_an_entity_are_whole():
+    rng = random.Random(22)
+    for _ in range(300):
+        before, after = ([rng.choice(["ab", "word", "x" * rng.choice([30, 100, 700])]) + "é" for _ in range(rng.randint(0, 12))] for _ in range(2))
+        text = "other line\n" + " ".join([*before, "@@", *after]) + "\nnext line"
+        at = text.index("@@")
+        assert privacy._around(text, at, at + 2) == before[-privacy.REACH:] + after[: privacy.REACH]
+
+
 def test_toxicity_on_held_out_rows(documents, odd, spark):
     rng = random.Random(5)  # made-up prose with mild insults
     insults = ["moron", "idiot", "loser", "clown"]
@@ -206,6 +229,18 @@ def test_secrets(documents, odd):
     assert secrets.find_secrets(documents([])).count() == 0
 
 
+def test_secrets_in_a_text_with_very_many(documents):
+    rng = random.Random(31)  # made-up keys
+    make = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    parts = [make("0123456789abcdef", 30) if i % 3 else make("ABCDEFghijkl0123456789xyz", 28) for i in range(700)]
+    text = "é ".join(parts)
+    row = secrets.find_secrets(documents([(1, text)])).first()
+    spans = [(m.start(), m.end()) for m in re.finditer(r"(?<![0-9a-f])[0-9a-f]{24,}", text)]
+    assert [(s.start, s.end) for s in row.found] == spans
+    known = set(parts)
+    assert all(text[s.start: s.end] in known for s in row.spans) and len(row.spans) > len(spans) + 100
+
+
 def test_few_keys_and_keys_without_digits(documents):
     rng = random.Random(17)  # made-up keys
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
@@ -294,3 +329,21 @@ def test_token_counts_follow_edits(documents, odd, tokenizer_folder):
         assert r.tokens == len(encode(r.text, add_special_tokens=False).ids)
     same = with_token_trees(documents(odd), tokenizer_folder).collect()
     assert all(r.tokens == len(encode(r.text, add_special_tokens=False).ids) for r in same)
+
+
+def test_token_counts_with_the_end_of_text_sign(documents, tokenizer_folder):
+    encode = Tokenizer.from_file(os.path.join(tokenizer_folder, "byte_bpe_50k.json")).encode
+    texts = ["a <|endoftext|> b", "a  <|endoftext|>  b", "word " * 150 + "<|endoftext|>" + " word" * 150, "x <|endof text|> y", "<|endoftext|>"]
+    edits = F.expr("""case doc_id when 0 then array(struct(4 as start, 5 as end, 'E' as new)) when 3 then array(struct(9 as start, 10 as end, '' as new))
+                      else array(struct(0 as start, 0 as end, 'new <|endoftext|>' as new)) end""")
+    trees = with_token_trees(documents(list(enumerate(texts))).withColumn("edits", edits), tokenizer_folder)
+    assert {r.doc_id: r.tokens for r in trees.collect()} == {i: len(encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
+    for r in apply_edits(trees, tokenizer_folder).collect():
+        assert r.tokens == len(encode(r.text, add_special_tokens=False).ids), r.text
+
+
+def test_mixing_goes_as_near_as_documents_allow(spark, documents, tokenizer_folder):
+    domains = mixing.Domains(["a", "b"], np.zeros((2, mixing.FEATURES)), np.zeros(2))  # every text is half a, half b
+    drawn = mixing.mix(documents([(i, "some words here") for i in range(50)]), domains, {"a": 0.8, "b": 0.2}, tokenizer_folder).collect()
+    # with equal halves the nearest mix keeps the total
+    assert all(abs(r.rate - 1) < 0.01 for r in drawn)
