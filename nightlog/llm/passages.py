@@ -150,10 +150,13 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     shared = filter_of(named.groupBy("doc_id").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low <> high"), F.col("doc_id"))
     runs = stored(named.mapInArrow(_hash_runs(shared), "doc_id bigint, part bigint, run bigint, start int, end int, again boolean"), "runs")
     keepers = runs.groupBy("run").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last")).where("keeper <> last").select("run", "keeper")
-    later = runs.where("not again").join(keepers, "run").where("doc_id > keeper")
-    place = ["doc_id", "part", "start", "end"]
-    repeated = later.select(*place).unionByName(runs.where("again").select(*place))
-    ranges = repeated.groupBy(F.col("doc_id").alias("of"), "part").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    # both ends of a run in one number, as most of the work is moving runs to their equals
+    place = F.shiftleft(F.col("start").cast("bigint"), 32).bitwiseOR(F.col("end").cast("bigint")).alias("place")
+    later = runs.where("not again").select("doc_id", "part", "run", place).join(keepers, "run").where("doc_id > keeper")
+    repeated = later.select("doc_id", "part", "place").unionByName(runs.where("again").select("doc_id", "part", place))
+    start, end = F.shiftright("place", 32).cast("int"), F.col("place").bitwiseAND((1 << 32) - 1).cast("int")
+    ranges = repeated.groupBy(F.col("doc_id").alias("of"), "part").agg(
+        F.collect_list(F.struct(start.alias("start"), end.alias("end"))).alias("ranges"))
     mine = (F.col("doc_id") == F.col("of")) & ((F.col("part") == 0) | (F.col("part") == F.xxhash64("text")))
     marked = source.join(ranges, mine, "left").select("doc_id", "text", "ranges")
     return marked.mapInArrow(_cut, "doc_id bigint, text string, removed array<struct<start:int,end:int>>")
