@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nightlog.functions.text import mentions_timeout
 from nightlog.operators import commands
-from nightlog.schema import KEY, RECORD
+from nightlog.schema import DATASET, KEY, RECORD
 from nightlog.sources.store import STORE_COLUMNS
 from nightlog.streaming.sources import all_line_streams
 
@@ -225,27 +225,43 @@ def read_trace_status(spark: SparkSession, table: str) -> DataFrame:
 # --- command exchanges -------------------------------------------------------------------------
 
 
+#: Traces with neighbouring ids whose messages are stored together.
+TRACES_TOGETHER = 256
+
+
+def _messages_of_touched_traces(batch: DataFrame, table: str) -> DataFrame:
+    """All stored messages of the (trace, command) groups in ``batch``, itself stored before.
+
+    Trace ids grow with time and lines come from running observations, so a batch touches few
+    blocks of traces. Only folders from the lowest to the highest of them are read, for each
+    dataset; what was stored for other traces costs nothing."""
+    ranges = batch.groupBy(*DATASET).agg(F.min("traces").alias("low"), F.max("traces").alias("high")).collect()
+    touched = F.lit(False)
+    for r in ranges:
+        touched = touched | ((F.col("instrument") == r.instrument) & (F.col("period") == r.period) & F.col("traces").between(r.low, r.high))
+    stored = batch.sparkSession.read.schema(batch.schema).parquet(table).where(touched)
+    return stored.join(batch.select(*commands.GROUP).distinct(), commands.GROUP, "left_semi").select(*commands.MESSAGE_COLUMNS)
+
+
 def run_command_exchanges(spark: SparkSession, sources: dict[int, str], rules: list[dict], root: str,
                           checkpoint: str, trigger_once: bool = True, max_files: int | None = None,
                           snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Exchanges kept current as command messages arrive, late or repeated.
 
     Each batch's parsed messages are appended to a message table (keyed by batch
-    id). The (trace, command) groups the batch touched are then recomputed from all
-    of their stored messages, and the group's exchanges are written under the
+    id, dataset and block of traces). The (trace, command) groups the batch touched are then
+    recomputed from all of their stored messages, and the group's exchanges are written under the
     batch id; the current table takes, per group, the rows of its latest batch.
     """
     lines = all_line_streams(spark, sources, max_files)
     msgs = commands.command_messages(lines, rules).where(F.col("command").isNotNull())
-    msgs = msgs.select(*commands.MESSAGE_COLUMNS)
+    msgs = msgs.select(*commands.MESSAGE_COLUMNS, F.floor(F.col("trace_id") / TRACES_TOGETHER).alias("traces"))
     msg_table, ex_table = f"{root}/messages", f"{root}/exchanges"
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        _write_epoch(batch, msg_table, epoch, ["instrument", "period"])
+        _write_epoch(batch, msg_table, epoch, [*DATASET, "traces"])
         s = batch.sparkSession
-        touched = s.read.schema(batch.schema).parquet(_epoch_dir(msg_table, epoch)).select(*commands.GROUP).distinct()
-        stored = s.read.schema(batch.schema).parquet(msg_table).select(*commands.MESSAGE_COLUMNS)
-        mine = stored.join(touched, commands.GROUP, "left_semi")
+        mine = _messages_of_touched_traces(s.read.schema(batch.schema).parquet(_epoch_dir(msg_table, epoch)), msg_table)
         _write_epoch(commands.command_exchanges(mine), ex_table, epoch)
         _maybe_snapshot(s, ex_table, epoch, lambda r: _latest_group_rows(r, commands.GROUP), snapshot_every)
 

@@ -4,6 +4,7 @@ Log lines are made up for the test; later files hold late lines (small times) an
 copies of records that arrived earlier.
 """
 
+import glob
 import os
 
 import pytest
@@ -143,6 +144,23 @@ def test_command_exchanges_in_small_batches(spark, tmp_path):
     assert _rows(got) == [("1d", "MATISSE", None, 3.0, "ok"), ("1w", "MATISSE", None, 2.0, "ok")]
 
 
+def test_exchanges_read_only_stored_messages_of_touched_traces(spark, tmp_path):
+    folder, root, ckpt = (str(tmp_path / name) for name in ("in", "t", "ckpt"))
+    src = {SOURCE_RANK[t]: os.path.join(folder, t) for t in SOURCE_RANK}
+    recent = 40 * sj.TRACES_TOGETHER
+    batches = [[line(1, 0, 0, "Send command SETUP to ISS"), line(2, 0, recent, "Send command SETUP to ISS")],
+               [line(3, 9, recent, "SETUP command done.", system="ISS")]]
+    for n, rows in enumerate(batches):
+        _write(folder, {"inst_lines": rows, "subsys_lines": [], "tel_lines": []}, n)
+        sj.run_command_exchanges(spark, src, RULES, root, ckpt, max_files=1).awaitTermination()
+        old = glob.glob(f"{root}/messages/*/instrument=*/period=*/traces=0/*.parquet")
+        assert len(old) == 1
+        with open(old[0], "wb") as file:  # reading it again would fail
+            file.write(b"not parquet")
+    found = {r.trace_id: r.status for r in sj.read_command_exchanges(spark, root).collect()}
+    assert found == {0: "no_reply", recent: "ok"}
+
+
 def _exact_windows(spark, folder):
     lines = _batch_lines(spark, folder).where(F.col("ts").isNotNull() & F.col("system").isNotNull())
     return lines.groupBy("instrument", "system", F.window("ts", "10 minutes").start.alias("window_start")).agg(
