@@ -18,18 +18,21 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 BATCH_OPTION, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
-def texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` (bigint) and ``text`` of ``docs``, a missing text counting as empty.
+def batches_of_texts(spark: SparkSession) -> None:
+    """From now on the session hands texts to Python in batches of ``BATCH_BYTES``, unless it
+    has a setting of its own."""
+    if spark.conf.get(BATCH_OPTION, None) is None:
+        spark.conf.set(BATCH_OPTION, str(BATCH_BYTES))
+
 
-    From then on the session hands texts to Python in batches of ``BATCH_BYTES``, unless it
-    has a setting of its own.
+def texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` (bigint) and ``text`` of ``docs``, a missing text counting as empty, to be
+    read in :func:`batches_of_texts`.
 
     Only these two columns travel on, so further columns of ``docs`` cannot clash with
     the ones that an operator adds.
     """
-    conf = docs.sparkSession.conf
-    if conf.get(BATCH_OPTION, None) is None:
-        conf.set(BATCH_OPTION, str(BATCH_BYTES))
+    batches_of_texts(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 

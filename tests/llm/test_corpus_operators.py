@@ -1,17 +1,20 @@
 """Corpus operators against brute force, exact round trips and held-out rows."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from nightlog.llm import mixing, ngram_join, privacy, secrets, spotsigs, toxicity
+from nightlog.llm.bytes_of_text import pieces
 from nightlog.llm.digest_index import DigestIndex, new_index
 from nightlog.llm.packing import pack
 from nightlog.llm.passages import remove_repeated
@@ -168,6 +171,48 @@ def test_toxicity_on_held_out_rows(documents, odd, spark):
     assert toxicity.score(documents(odd), none).count() == len(odd)
 
 
+def test_toxicity_kernel_equals_brute_force():
+    def counted(word):
+        word, found = f" {word} ", Counter()
+        for at in itertools.combinations(range(len(word)), 4):
+            if at[3] - at[0] < toxicity.SPAN:
+                found["".join(word[i] for i in at)] += toxicity.DECAY ** (at[3] - at[0] - 3)
+        return found
+    def scale(word):
+        return max(1, sum(toxicity.DECAY ** (2 * (at[3] - at[0] - 3)) for at in itertools.combinations(range(len(word) + 2), 4)
+                          if at[3] - at[0] < toxicity.SPAN)) ** 0.5
+    words = ["moron", "mo-r0n", "morxon", "marble", "oh"]
+    plain = [w.replace("-", "").replace("0", "o") for w in words]
+    column = pa.array(words)
+    _, offsets, data = next(pieces(column))
+    text = toxicity.read_letters(offsets, data)
+    letters = [text.letters[a:b].tobytes().strip(b"\0") for a, b in itertools.pairwise([*text.words, len(text.letters)])]
+    features = toxicity.kernel_features(letters)
+    for (i, a), (j, b) in itertools.product(enumerate(plain), repeat=2):
+        shared = sum(n * counted(b)[key] for key, n in counted(a).items())
+        assert features[i] @ features[j] == pytest.approx(shared / scale(a) / scale(b), abs=1e-4)
+
+
+def test_threats_of_ordinary_words(documents, spark):
+    rng = random.Random(8)  # made-up threats: each of their words is common in clean texts too
+    ordinary = ["tonight", "window", "watching", "family", "burning", "garden"]
+    def text(toxic):
+        said = prose(rng, 60).split()
+        if toxic:
+            at = rng.randrange(50)
+            said[at:at] = rng.sample(ordinary, 4)
+        else:
+            for word in rng.sample(ordinary, 3):
+                said.insert(rng.randrange(10) + 20 * rng.randrange(3), word)
+        return " ".join(said)
+    rows = [(i, text(i % 3 == 0), int(i % 3 == 0)) for i in range(1200)]
+    model = toxicity.train(spark.createDataFrame(rows[:900], "doc_id bigint, text string, toxic int"))
+    score = {r.doc_id: r.score for r in toxicity.score(documents([r[:2] for r in rows[900:]]), model).collect()}
+    toxic, clean = ([score[i] for i, _, label in rows[900:] if label == wanted] for wanted in (1, 0))
+    assert sum(s >= 0.7 for s in toxic) >= 0.8 * len(toxic)
+    assert sum(s < 0.7 for s in clean) >= 0.9 * len(clean)
+
+
 def test_spot_signatures(documents, odd):
     rng = random.Random(6)
     base = [" ".join(rng.choice(["the", "of", *WORDS]) for _ in range(120)) for _ in range(12)]
