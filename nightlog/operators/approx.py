@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightlog.operators.text import event_text
@@ -16,9 +13,9 @@ from nightlog.schema import DATASET
 DISTINCT_LG_K = 14
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 1000
-# Counters kept per dataset in each partition's frequent-items summary. The count of a
-# message is underestimated by at most R / (SUMMARY_SIZE + 1) for R dataset rows.
-SUMMARY_SIZE = 4000
+# Texts counted per dataset in each frequent-items summary. A count is off by at most
+# 3.5 / TRACKED_ITEMS of the dataset's rows, which is 0.035 %.
+TRACKED_ITEMS = 10_000
 
 
 def approx_distinct_events(lines: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
@@ -36,48 +33,15 @@ def approx_distinct_events(lines: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataF
     )
 
 
-def _frequent_items(size: int):
-    """Per-partition Misra-Gries summaries, fed one Arrow batch at a time.
-
-    Each batch is counted exactly with pandas; the summary and the batch counts are
-    added, and when more than ``size`` counters remain, the (size+1)-th largest count is
-    subtracted from all of them and non-positive counters are dropped. That keeps every
-    estimate within ``rows_seen / (size + 1)`` below the truth.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: dict[tuple, pd.Series] = {}
-        for pdf in batches:
-            for (inst, per), grp in pdf.groupby(["instrument", "period"], sort=False):
-                counts = grp["logtext"].value_counts(sort=False)
-                cur = summary.get((inst, per))
-                merged = counts if cur is None else cur.add(counts, fill_value=0)
-                if len(merged) > size:
-                    cut = merged.nlargest(size + 1).iloc[-1]
-                    merged = merged - cut
-                    merged = merged[merged > 0]
-                summary[(inst, per)] = merged
-        for (inst, per), s in summary.items():
-            yield pd.DataFrame(
-                {"instrument": inst, "period": per, "logtext": s.index.astype(object), "n": s.values.astype("int64")}
-            )
-
-    return run
-
-
-def approx_top_messages(lines: DataFrame, k: int = 20, size: int = SUMMARY_SIZE) -> DataFrame:
+def approx_top_messages(lines: DataFrame, k: int = 20, tracked: int = TRACKED_ITEMS) -> DataFrame:
     """Estimated ``k`` most frequent texts per dataset.
 
-    Partition summaries are merged by adding counters (a mergeable summary), so only
-    ``size`` rows per dataset and partition are shuffled whatever the data volume.
+    Each task keeps one summary of at most ``tracked`` texts per dataset, and the shuffle
+    carries only summaries, which are merged per dataset whatever the data volume.
     """
-    msgs = lines.where(F.col("logtext").isNotNull()).select(*DATASET, "logtext")
-    summaries = msgs.mapInPandas(
-        _frequent_items(size), "instrument string, period string, logtext string, n bigint"
-    )
-    merged = summaries.groupBy(*DATASET, "logtext").agg(F.sum("n").alias("n"))
-    w = Window.partitionBy(*DATASET).orderBy(F.col("n").desc(), F.col("logtext"))
-    return merged.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
+    msgs = lines.where(F.col("logtext").isNotNull())
+    top = F.expr(f"approx_top_k(logtext, {int(k)}, {int(tracked)})")
+    return msgs.groupBy(*DATASET).agg(top.alias("top")).select(*DATASET, F.inline("top")).toDF(*DATASET, "logtext", "n")
 
 
 def approx_reply_latency_quantiles(exchanges: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

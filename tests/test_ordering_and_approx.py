@@ -62,8 +62,9 @@ def test_approx_distinct_within_five_percent(spark, small_dir):
 
 def test_frequent_items_bounds(spark, small_dir):
     lines = read_all_lines(spark, small_dir).repartition(5)
-    k = 20
-    got = approx.approx_top_messages(lines, k=k, size=50).collect()
+    k, tracked = 20, 200
+    error = 3.5 / tracked
+    got = approx.approx_top_messages(lines, k=k, tracked=tracked).collect()
     truth = {}
     for r in lines.where(F.col("logtext").isNotNull()).groupBy("instrument", "period", "logtext").count().collect():
         truth.setdefault((r[0], r[1]), {})[r[2]] = r[3]
@@ -76,10 +77,10 @@ def test_frequent_items_bounds(spark, small_dir):
         rep = by_ds.get(ds, {})
         assert len(rep) <= k
         for msg, n in rep.items():
-            assert abs(n - counts[msg]) <= R / 51 + 1e-9
+            assert abs(n - counts[msg]) <= error * R
         kth = sorted(counts.values(), reverse=True)[min(k, len(counts)) - 1]
         for msg, n in counts.items():
-            if n > kth + 2 * R / 51:
+            if n > kth + 2 * error * R:
                 assert msg in rep
 
 
