@@ -2,8 +2,9 @@
 
 The index is a Parquet table bucketed and sorted by digest, with one row per text ever
 seen. A batch of documents is reduced to digests, grouped, and anti-joined to the index;
-what is new is appended. The index side of that merge join is neither shuffled nor sorted
-again, so a batch costs a shuffle of its own digests, however large the index has grown.
+what is new is appended. The index side of that merge join is not shuffled, so a batch
+shuffles its own digests only, however large the index has grown. Each batch adds a file to
+every bucket, and the join reads a bucket's files together and sorts them in its task.
 """
 
 from __future__ import annotations
