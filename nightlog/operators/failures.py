@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ from nightlog.operators.scans import Scan, run_split
 from nightlog.schema import DATASET, KEY, RECORD
 from nightlog.session import checkpoint_root
 
+#: So many sets of messages are compared with as many others at once.
+SETS_TOGETHER = 2000
+#: Messages that are counted at once when sets are compared.
+MESSAGES_TOGETHER = 4096
+
 
 def error_precursors(lines: DataFrame, seconds: int = 60) -> DataFrame:
     """Per instrument and digit-free event: its lines, how many had an error line of the same
@@ -46,14 +53,50 @@ def error_precursors(lines: DataFrame, seconds: int = 60) -> DataFrame:
         F.when(F.col("usual") > 0, share / F.col("usual")).alias("lift"))
 
 
+def _most_similar(sets: DataFrame) -> DataFrame:
+    """``id``, ``other``, ``n_shared``, ``similarity``: for each set of ``messages`` (numbers) those
+    of its dataset that are most similar among those with an earlier ``first``.
+
+    The sets of a dataset are dealt into blocks, and each block is compared with each. Only the
+    best of a block leave its task, not the pairs."""
+
+    def closest(block: pd.DataFrame) -> pd.DataFrame:
+        """For each set that ``asks``, the most similar of the others that began earlier."""
+        mine, others = block[block["asks"]], block[~block["asks"]]
+        n_mine, n_others = (side["messages"].str.len().to_numpy(np.int64) for side in (mine, others))
+        shared = np.zeros((len(mine), len(others)), np.float32)
+        if len(mine) and len(others):
+            _, words = np.unique(np.concatenate([*mine["messages"], *others["messages"]]), return_inverse=True)
+            rows = np.repeat(np.arange(len(mine) + len(others)), np.concatenate([n_mine, n_others]))
+            for low in range(0, words.max() + 1, MESSAGES_TOGETHER):
+                here = (words >= low) & (words < low + MESSAGES_TOGETHER)
+                has = np.zeros((len(mine) + len(others), min(MESSAGES_TOGETHER, words.max() + 1 - low)), np.float32)
+                has[rows[here], words[here] - low] = 1
+                shared += has[:len(mine)] @ has[len(mine):].T
+        shared[others["first"].to_numpy()[None, :] >= mine["first"].to_numpy()[:, None]] = 0
+        similarity = shared / (n_mine[:, None] + n_others[None, :] - shared.astype(np.float64))
+        a, b = np.nonzero((shared > 0) & (similarity == similarity.max(axis=1, initial=0, keepdims=True)))
+        return pd.DataFrame({"id": mine["id"].to_numpy()[a], "other": others["id"].to_numpy()[b],
+                             "n_shared": shared[a, b].astype(np.int64), "similarity": similarity[a, b]})
+
+    blocks = sets.groupBy(*DATASET).agg(F.ceil(F.count(F.lit(1)) / SETS_TOGETHER).alias("blocks"))
+    dealt = sets.join(blocks, DATASET).withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).withColumn(
+        "facing", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    side = lambda asks, a, b: dealt.select(
+        *DATASET, F.col(a).alias("a"), F.col(b).alias("b"), F.lit(asks).alias("asks"), "id", "first", "messages")
+    pairs = side(True, "block", "facing").unionByName(side(False, "facing", "block")).groupBy(*DATASET, "a", "b").applyInPandas(
+        closest, "id bigint, other bigint, n_shared bigint, similarity double").checkpoint()
+    return pairs.join(pairs.groupBy("id").agg(F.max("similarity").alias("similarity")), ["id", "similarity"])
+
+
 def similar_failures(lines: DataFrame, obs: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """For each failed observation the earlier one of its dataset whose error messages, without
     digits, overlap most (shared messages over all messages of both); ties go to the latest
     START, then the smallest trace id.
 
-    Failures with the same messages form a class, named by two hashes of the set. Only classes
-    are compared with each other, through the messages that they share. A failure then needs
-    the latest earlier member of the classes most similar to its own.
+    Failures with the same messages form a class, named by two hashes of the set. Nothing is more
+    similar to a failure than an earlier member of its class, so only the first members look for
+    other classes. A failure then needs the latest earlier member of the classes chosen for it.
     """
     checkpoint_root(lines.sparkSession)
     failed = obs.where("ERROR").select(*KEY, micros("START").alias("start")).dropDuplicates(KEY)
@@ -64,37 +107,31 @@ def similar_failures(lines: DataFrame, obs: DataFrame, hot_rows: int | None = No
     failed = failed.join(sets, KEY, "left").withColumn("n_messages", F.coalesce("n_messages", F.lit(0))).checkpoint()
 
     classes = failed.where("class is not null").groupBy(*DATASET, "class").agg(
-        F.min("trace_id").alias("trace_id"), F.min("start").alias("first"), F.first("n_messages").alias("size"))
-    named = messages.join(classes, KEY)
-    mine = named.select(*DATASET, "message", "class", "size")
-    others = named.select(*DATASET, "message", F.col("class").alias("other"), F.col("size").alias("other_size"), "first")
-    pairs = mine.join(others, [*DATASET, "message"]).groupBy(*DATASET, "class", "other", "size", "other_size", "first").agg(
-        F.count(F.lit(1)).alias("n_shared"))
-    pairs = pairs.withColumn("similarity", F.col("n_shared") / (F.col("size") + F.col("other_size") - F.col("n_shared")))
-    # A class that begins later than a more similar one is never the best choice.
-    earlier = Window.partitionBy(*DATASET, "class").orderBy("first").rangeBetween(Window.unboundedPreceding, 0)
-    pairs = pairs.withColumn("best", F.max("similarity").over(earlier)).where("similarity = best").select(
-        *DATASET, "class", "other", "first", "n_shared", "similarity")
-
-    choices = failed.join(pairs, [*DATASET, "class"]).where("first < start")
-    top = choices.groupBy(*KEY).agg(F.max("similarity").alias("similarity"))
-    choices = choices.join(top, [*KEY, "similarity"])
+        F.min("trace_id").alias("trace_id"), F.min("start").alias("first")).withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    numbers = messages.select("message").distinct().withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    pairs = _most_similar(messages.join(classes, KEY).join(numbers, "message").groupBy(*DATASET, "id", "first").agg(
+        F.collect_list("number").alias("messages")))
+
+    failed = failed.join(classes.select(*DATASET, "class", "first", "id"), [*DATASET, "class"], "left").checkpoint()
+    again = failed.where("start > first").select(
+        *KEY, "start", F.col("id").alias("other"), F.col("n_messages").alias("n_shared"), F.lit(1.0).alias("similarity"))
+    choices = again.unionByName(failed.where("start = first").join(pairs, "id").select(*again.columns))
 
     member = F.struct("start", (-F.col("trace_id")).alias("order"))
-    asked = choices.select(*DATASET, F.col("other").alias("class"), "start", "trace_id", "n_shared", "similarity",
+    asked = choices.select(*DATASET, F.col("other").alias("id"), "start", "trace_id", "n_shared", "similarity",
                            F.lit(None).cast("struct<start:bigint,order:bigint>").alias("member"))
-    members = failed.where("class is not null").select(
-        *DATASET, "class", "start", "trace_id", F.lit(None).cast("bigint").alias("n_shared"),
+    members = failed.where("id is not null").select(
+        *DATASET, "id", "start", "trace_id", F.lit(None).cast("bigint").alias("n_shared"),
         F.lit(None).cast("double").alias("similarity"), member.alias("member"))
 
     def latest(df: DataFrame, hot: bool) -> DataFrame:
         # Questions come before members of the same START, so they find strictly earlier ones.
         kind, order = F.col("member").isNotNull(), -F.col("trace_id")
-        scan = Scan([*DATASET, "class"], [F.col("start"), kind, order], F.struct(F.col("start"), kind, order),
+        scan = Scan([*DATASET, "id"], [F.col("start"), kind, order], F.struct(F.col("start"), kind, order),
                     F.floor(F.col("start") / 86_400_000_000) if hot else None)
         return scan.last_before(scan.with_chunk(df), "member", "found")
 
-    found = run_split(asked.unionByName(members), [*DATASET, "class"], latest, hot_rows).where("member is null")
+    found = run_split(asked.unionByName(members), [*DATASET, "id"], latest, hot_rows).where("member is null")
     best = found.groupBy(*KEY).agg(F.max(F.struct("found", "n_shared", "similarity")).alias("best"))
     return failed.join(best, KEY, "left").select(
         *KEY, "n_messages", (-F.col("best.found.order")).alias("similar_trace_id"),

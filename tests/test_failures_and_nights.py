@@ -2,9 +2,11 @@
 warnings. The rows are made up for the test; second 0 is midnight."""
 
 import datetime as dt
+import random
 
 import pytest
 
+from nightlog.operators import failures
 from nightlog.operators.failures import error_precursors, similar_failures
 from nightlog.operators.models import early_warning, warning_quality
 from nightlog.operators.nights import night_report
@@ -85,3 +87,20 @@ def test_empty_tables(spark, tmp_path):
     base = tables(tmp_path)
     for job in (jobs.night_report, jobs.time_profile, jobs.error_precursors, jobs.similar_failures):
         assert job(spark, base).count() == 0
+
+
+def test_similar_failures_in_several_blocks_equal_a_search_through_all_pairs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(failures, "SETS_TOGETHER", 7)
+    monkeypatch.setattr(failures, "MESSAGES_TOGETHER", 3)
+    rng = random.Random(4)
+    sets = {t: set(rng.sample("abcdefgh", rng.randint(0, 5))) for t in range(60)}
+    start = {t: rng.randint(0, 40) for t in sets}
+    rows = [line(10 * t + i, 1, t, m, logtype="ERR") for t, ms in sets.items() for i, m in enumerate(sorted(ms))]
+    base = tables(tmp_path, rows, [{"trace_id": t, "START": at(s), "ERROR": True} for t, s in start.items()])
+    want = {}
+    for t, mine in sets.items():
+        earlier = [(len(mine & sets[o]) / len(mine | sets[o]), start[o], -o) for o in sets if start[o] < start[t] and mine & sets[o]]
+        best = max(earlier, default=None)
+        want[t] = (len(mine), -best[2], len(mine & sets[-best[2]]), pytest.approx(best[0])) if best else (len(mine), None, 0, 0.0)
+    got = similar_failures(read_all_lines(spark, base), read_observations(spark, base)).collect()
+    assert {r.trace_id: tuple(r)[3:] for r in got} == want
