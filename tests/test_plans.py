@@ -81,3 +81,7 @@ def test_top_k_reports_limit_before_the_shuffle(spark, small_dir):
         plan = _plan(df.where(F.lit(True)))
         partial = [ln for ln in plan.splitlines() if "WindowGroupLimit" in ln]
         assert len(partial) == 2, plan
+
+
+def test_lines_of_examples_are_scored_without_joining_their_words(spark, small_dir):
+    assert "_lid" not in _plan(jobs.score_examples(spark, small_dir))
