@@ -17,6 +17,11 @@ def _merged(words: Column) -> Column:
     return F.filter(words, lambda w, i: (w != ANY) | (i == 0) | (F.get(words, i - 1) != ANY))
 
 
+def _hashes(column: str) -> list[Column]:
+    """Two 64-bit hashes that stand for a long value in a join, so that it is not shuffled."""
+    return [F.xxhash64(F.lit(k), column).alias(f"hash_{k}") for k in (1, 2)]
+
+
 def text_types(texts: DataFrame, least: int = 5) -> DataFrame:
     """``instrument``, ``logtext`` and ``message_type`` of distinct texts.
 
@@ -41,8 +46,8 @@ def text_types(texts: DataFrame, least: int = 5) -> DataFrame:
     places = words.join(varied, context, "left_semi").groupBy(*form).agg(F.collect_list("place").alias("places"))
     free = F.transform("form", lambda w, i: F.when(F.array_contains("places", i), ANY).otherwise(w))
     named = forms.join(places, form, "left").withColumn("places", F.coalesce("places", F.array().cast("array<int>"))).withColumn(
-        "free", free).select("instrument", "form", F.array_join(_merged(F.col("free")), " ").alias("message_type"))
-    return forms_of.join(named, ["instrument", "form"]).select("instrument", "logtext", "message_type")
+        "free", free).select("instrument", *_hashes("form"), F.array_join(_merged(F.col("free")), " ").alias("message_type"))
+    return forms_of.select("instrument", "logtext", *_hashes("form")).join(named, ["instrument", "hash_1", "hash_2"]).select("instrument", "logtext", "message_type")
 
 
 def traces_of_texts(lines: DataFrame) -> DataFrame:
@@ -53,7 +58,8 @@ def traces_of_texts(lines: DataFrame) -> DataFrame:
 def message_types(uses: DataFrame, types: DataFrame) -> DataFrame:
     """Lines, distinct texts and traces per instrument and message type, from
     :func:`traces_of_texts` and :func:`text_types`."""
-    per_trace = uses.join(types, ["instrument", "logtext"]).groupBy("instrument", "message_type", "period", "trace_id").agg(F.sum("n").alias("n"))
+    typed = types.select("instrument", *_hashes("logtext"), "message_type")
+    per_trace = uses.select("instrument", "period", "trace_id", "n", *_hashes("logtext")).join(typed, ["instrument", "hash_1", "hash_2"]).groupBy("instrument", "message_type", "period", "trace_id").agg(F.sum("n").alias("n"))
     texts = types.groupBy("instrument", "message_type").agg(F.count(F.lit(1)).alias("n_texts"))
     return per_trace.groupBy("instrument", "message_type").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_traces")).join(
         texts, ["instrument", "message_type"]).select("instrument", "message_type", "n", "n_texts", "n_traces")

@@ -51,3 +51,12 @@ def test_equals_plain_search_whatever_the_partitions(spark):
     assert found(spark, rows) == want and any(mt.ANY in k[1].split(" ")[1:] for k in want)
     rng.shuffle(rows)
     assert found(spark, rows) == want
+
+
+def test_texts_are_not_shuffled_to_find_their_types(spark):
+    uses = spark.createDataFrame([("M", "1d", 1, "idle", 2)], "instrument string, period string, trace_id bigint, logtext string, n bigint")
+    types = spark.createDataFrame([("M", "idle", "idle")], "instrument string, logtext string, message_type string")
+    counts = mt.message_types(uses.hint("merge"), types.hint("merge"))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\([^)]*logtext", plan)
+    assert [tuple(r) for r in counts.collect()] == [("M", "idle", 2, 1, 1)]
