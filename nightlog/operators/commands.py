@@ -116,9 +116,12 @@ def number_exchanges(messages: DataFrame, hot_rows: int | None = None, hot: list
 
     Within (trace, command) in timeline order, a message opens a new exchange when it
     is the first, its phase does not advance, a time is missing, or it comes more than
-    60 s after the previous message.
+    60 s after the previous message. Hot groups are counted with their copies, so that
+    records are made distinct only once.
     """
     m = messages if distinct else distinct_command_messages(messages)
+    if hot is None:
+        hot = find_hot(messages.where(F.col("command").isNotNull()), GROUP, hot_rows)
 
     def build(df: DataFrame, is_hot: bool) -> DataFrame:
         scan = message_scan(is_hot)

@@ -259,7 +259,8 @@ def run_command_exchanges(spark: SparkSession, sources: dict[int, str], rules: l
     msg_table, ex_table = f"{root}/messages", f"{root}/exchanges"
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        _write_epoch(batch, msg_table, epoch, [*DATASET, "traces"])
+        # a block's messages come from many tasks, which would each write a file for it
+        _write_epoch(batch.hint("rebalance", *DATASET, "traces"), msg_table, epoch, [*DATASET, "traces"])
         s = batch.sparkSession
         mine = _messages_of_touched_traces(s.read.schema(batch.schema).parquet(_epoch_dir(msg_table, epoch)), msg_table)
         _write_epoch(commands.command_exchanges(mine), ex_table, epoch)

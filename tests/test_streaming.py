@@ -167,6 +167,16 @@ def _exact_windows(spark, folder):
         F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("logtype") == "ERR").alias("n_err"))
 
 
+def test_messages_of_neighbouring_traces_are_stored_in_one_file(spark, inputs, tmp_path):
+    """However many tasks read a batch: three tables name commands here, so three tasks do."""
+    folder, src = inputs
+    _write(folder, {"tel_lines": [line(7, 3, 1, "Received command: SETUP", system="AT1")]}, 1)
+    root = str(tmp_path / "ex")
+    sj.run_command_exchanges(spark, src, RULES, root, str(tmp_path / "c")).awaitTermination()
+    assert len(glob.glob(f"{root}/messages/*/*/*/*/*.parquet")) == 1
+    assert {r.trace_id: r.status for r in sj.read_command_exchanges(spark, root).collect()} == {0: "no_reply", 1: "no_reply"}
+
+
 def test_updatable_tables_read_the_same_through_snapshots(spark, inputs, tmp_path):
     folder, src = inputs
     win, status, ex = str(tmp_path / "w"), str(tmp_path / "s"), str(tmp_path / "e")
