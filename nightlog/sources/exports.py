@@ -60,7 +60,8 @@ def _types(spark: SparkSession, files: str, wanted: T.StructType) -> dict[T.Stru
 def _read(spark: SparkSession, folder: str, table: str, schema: T.StructType) -> DataFrame:
     """All files of one kind with ``instrument``, ``period`` and ``_row``, the place in the file."""
     ending = ENDINGS[table]
-    name = rf"([^/]*)-([^/-]*)-{ending}\.parket(?:/[^/]*)?$"
+    # this runs for each row: it looks only at the starts of path components, and first for the ending
+    name = rf"^(?:.*/)?(?=[^/]*-{ending}\.parket(?:/|$))([^/]*)-([^/-]*)-{ending}\.parket(?:/[^/]*)?$"
     path = _decoded(F.col("_metadata.file_path"))
     dataset = [_decoded(F.regexp_extract(path, name, i + 1)).alias(c) for i, c in enumerate(FROM_NAME)]
     frames = []

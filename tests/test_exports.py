@@ -1,5 +1,7 @@
 """Export files in the published layout, written with pandas; the rows are made up for the test."""
 
+import time
+
 import pandas as pd
 import pytest
 
@@ -52,6 +54,15 @@ def test_outcome_of_each_line(spark, folder):
         ("MATISSE", 7, True, True), ("MATISSE", 8, True, False), ("MATISSE", 9, False, None), ("UT1:X", 1, True, True)], key=str)
 
 
+def test_long_part_names_do_not_slow_rows_down(spark, tmp_path):
+    (tmp_path / "MATISSE-1w-traces.parket").mkdir()
+    log_file(tmp_path / "MATISSE-1w-traces.parket", "a-" * 110 + ".parquet", [line(i, i, i, "x") for i in range(50_000)], "us")
+    rows = read_export_lines(spark, str(tmp_path)).groupBy("instrument", "period")
+    began = time.monotonic()
+    assert [tuple(r) for r in rows.count().collect()] == [("MATISSE", "1w", 50_000)]
+    assert time.monotonic() - began < 15
+
+
 def test_folder_without_files(spark, tmp_path):
     assert read_export_lines(spark, str(tmp_path)).count() == 0
     assert read_export_observations(spark, str(tmp_path)).count() == 0
