@@ -38,3 +38,30 @@ def with_spread_columns(df: DataFrame, **columns: Column) -> DataFrame:
     """
     packed = F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))
     return spread(df).select("*", F.inline_outer(packed))
+
+
+#: Rows that one task sorts or joins at a time, where the number of partitions follows the input.
+ROWS_PER_TASK = 1 << 18
+
+
+def partitions_for(df: DataFrame, rows: int) -> int:
+    """How many partitions keep ``rows`` rows at about :data:`ROWS_PER_TASK` each; at least the
+    session's number of shuffle partitions."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), -(-rows // ROWS_PER_TASK))
+
+
+def look_up(df: DataFrame, table: DataFrame, key: list[str], value: str, uses: str, own: list[str], parts: int,
+            frequent: int = ROWS_PER_TASK // 16) -> DataFrame:
+    """``df`` inner-joined with ``value`` of ``table``, which has each ``key`` once and in ``uses``
+    the number of rows of ``df`` that have it.
+
+    Keys of more than ``frequent`` rows, which are few, are broadcast; their rows are then dealt out by
+    ``own``, so that no task gets all rows of a key. Both sides come in ``parts`` partitions.
+    """
+    often = F.broadcast(table.where(F.col(uses) > frequent).select(*key, F.struct(value).alias("_often")))
+    seldom = table.where(F.col(uses) <= frequent).select(*key, F.lit(0).cast("bigint").alias("_deal"), F.struct(value).alias("_seldom"))
+    rows = df.join(often, key, "left").withColumn("_deal", F.when(F.col("_often").isNull(), F.lit(0).cast("bigint")).otherwise(F.xxhash64(*own)))
+    place = [*key, "_deal"]
+    found = F.coalesce("_often", "_seldom")
+    return rows.repartition(parts, *place).join(seldom.repartition(parts, *place), place, "left").where(found.isNotNull()).select(
+        *df.columns, found[value].alias(value))

@@ -500,9 +500,10 @@ def new_in_failure(spark: SparkSession, base: str) -> DataFrame:
 def log_message_types(spark: SparkSession, base: str) -> DataFrame:
     """The kinds of message in the logs; writes the type of every distinct text."""
     run = new_run_dir(spark, "message_types")
-    uses = write_table(message_types.traces_of_texts(read_all_lines(spark, base)), run + "/uses")
-    types = write_table(message_types.text_types(uses.select("instrument", "logtext").distinct()), run + "/types")
-    return message_types.message_types(uses, types)
+    lines = read_all_lines(spark, base)
+    texts = write_table(lines.where(F.col("logtext").isNotNull()).select("instrument", "logtext").distinct(), run + "/texts")
+    types = write_table(message_types.text_types(texts), run + "/types")
+    return message_types.message_types(message_types.traces_of_texts(lines, whole=False), types)
 
 
 def failure_sequences(spark: SparkSession, base: str) -> DataFrame:

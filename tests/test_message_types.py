@@ -2,7 +2,9 @@
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+
+from pyspark.sql import functions as F
 
 from nightlog.operators import message_types as mt
 
@@ -60,3 +62,16 @@ def test_texts_are_not_shuffled_to_find_their_types(spark):
     plan = counts._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"Exchange hashpartitioning\([^)]*logtext", plan)
     assert [tuple(r) for r in counts.collect()] == [("M", "idle", 2, 1, 1)]
+
+
+def test_texts_of_a_frequent_form_are_dealt_out(spark):
+    """Else one task would read nearly all texts."""
+    texts = spark.createDataFrame([("M", "x" * 300 + f" {k}") for k in range(4000)] + [("M", "idle")], "instrument string, logtext string")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        types = mt.text_types(texts).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert Counter(r.message_type for r in types) == {"x" * 300 + " <*>": 4000, "idle": 1}
+    assert max(Counter(r.task for r in types).values()) < 2000
