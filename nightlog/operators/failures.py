new_in_failure: shuffle each log line once

Symptom: new_in_failure shuffled about five times the size of the log tables it reads.
Evidence: For 0.10 GB of logs it wrote 539 MB of shuffle data: the lines moved to drop copies, again to count messages per trace, again to meet their observations, and the messages once more.
Fix: Lines are dealt out by trace and part of the trace, where copies are dropped and observations joined. Successful runs are then counted together under hashes of their messages; only failed observations keep the texts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 762 -> 741 s, shuffle 4.58 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 470 -> 415 MB; at 6 GB of input CPU 3942 -> 2605 s, shuffle 35.17 -> 19.81 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 5.28 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 738 -> 591 MB; with hot keys, at 1 GB of input CPU 829 -> 627 s, shuffle 4.35 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 470 -> 382 MB.

@@ -17,6 +17,8 @@ from nightlog.session import checkpoint_root
 SETS_TOGETHER = 2000
 #: Messages that are counted at once when sets are compared.
 MESSAGES_TOGETHER = 4096
+#: The lines of a trace meet its observation in so many parts, so that a long trace is not one task's work.
+TRACE_PARTS = 16
 
 
 def error_precursors(lines: DataFrame, seconds: int = 60) -> DataFrame:
@@ -145,6 +147,9 @@ def new_in_failure(lines: DataFrame, obs: DataFrame, hot_rows: int | None = None
     For each template and message, the earliest successful run that logged it decides: the
     message is new in every failure that did not start later. Failures without an earlier
     successful run, and observations without a template, are left out.
+
+    Lines are shuffled once, to drop copies and to meet their observations. From then on, the
+    successful runs of a template are one group, and only failed observations keep their texts.
     """
     checkpoint_root(lines.sparkSession)
     runs = [*DATASET, "TPL_ID"]
@@ -159,12 +164,23 @@ def new_in_failure(lines: DataFrame, obs: DataFrame, hot_rows: int | None = None
 
     before = run_split(starts, runs, build, hot_rows).select(*runs, "start", (F.col("upto") - F.col("n")).alias("n_runs"))
     wanted = timed.where(F.col("failed") | F.col("good")).join(before, [*runs, "start"]).where(F.col("good") | (F.col("n_runs") > 0)).checkpoint()
-    found = lines.where(F.col("logtext").isNotNull()).select(
-        *KEY, *RECORD, "ts", "logtype", strip_digits("logtext").alias("message"))
-    logged = found.dropDuplicates([*KEY, *RECORD]).groupBy(*KEY, "message").agg(
-        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max(F.coalesce(F.col("logtype") == "ERR", F.lit(False))).alias("is_err"))
-    logged = logged.join(wanted, KEY).checkpoint()
-    first = logged.where("good").groupBy(*runs, "message").agg(F.min("start").alias("first_start"))
-    return logged.where("failed").join(first, [*runs, "message"], "left").where(
+    # copies of a record come together, in one of the parts of their trace; each part meets its observation
+    place = [*KEY, "part"]
+    parts = F.explode(F.sequence(F.lit(0), F.lit(TRACE_PARTS - 1)))
+    asked = wanted.withColumn("part", parts).hint("merge")  # repeated so often, it is too large to broadcast
+    logged = lines.where(F.col("logtext").isNotNull()).select(
+        *KEY, F.pmod(F.hash(*RECORD), F.lit(TRACE_PARTS)).alias("part"), *RECORD, "ts",
+        F.coalesce(F.col("logtype") == "ERR", F.lit(False)).alias("is_err"), strip_digits("logtext").alias("message"))
+    logged = logged.repartition(*place).groupBy(*place, *RECORD).agg(
+        *[F.first(c).alias(c) for c in ("ts", "is_err", "message")]).join(asked, place)
+    # Two hashes name a message. Successful runs are counted together, without trace and text.
+    message = [*runs, "hash_1", "hash_2"]
+    counted = logged.select(
+        *runs, *[F.xxhash64(F.lit(k), "message").alias(f"hash_{k}") for k in (1, 2)], "start", "n_runs", "ts", "is_err",
+        *[F.when(F.col("failed"), F.col(c)).alias(c) for c in ("trace_id", "message")]).groupBy(*message, "trace_id", "message").agg(
+        F.min("start").alias("start"), F.max("n_runs").alias("n_runs"), F.count(F.lit(1)).alias("n"),
+        F.min("ts").alias("first_ts"), F.max("is_err").alias("is_err")).checkpoint()
+    first = counted.where("trace_id is null").select(*message, F.col("start").alias("first_start"))
+    return counted.where("trace_id is not null").join(first, message, "left").where(
         F.col("first_start").isNull() | (F.col("first_start") >= F.col("start"))).select(
         *KEY, "message", "n", "first_ts", "is_err", "n_runs")

@@ -107,3 +107,29 @@ def test_messages_new_in_a_failure(spark, tmp_path, hot_rows):
             if runs and t == f["trace_id"] and not any((r, message) in logged for r in runs):
                 want[t, message] = (len(mine), min((x["logged_at"] for x in mine if x["logged_at"]), default=None), any(x["logtype"] == "ERR" for x in mine), len(runs))
     assert want and {(r.trace_id, r.message): (r.n, r.first_ts, r.is_err, r.n_runs) for r in found} == want
+
+
+def test_odd_rows_in_the_search_for_new_messages(spark, tmp_path):
+    """Made-up rows: missing keys and texts, an observation that comes twice, and one record with two texts."""
+    run = {"instrument": "MATISSE", "period": "1d", "TPL_ID": "a", "ERROR": False, "Aborted": None}
+    obs = [run | {"trace_id": 1, "START": at(0)}, *[run | {"trace_id": 2, "START": at(9), "ERROR": True}] * 2, run | {"trace_id": None, "START": at(1)}]
+    rows = [line(1, 1, 1, "old 1"), line(2, 10, 2, "old 2"), line(3, 11, None, "lost"), line(4, 11, 2, None), line(5, None, 2, "", logtype="ERR"),
+            line(6, 12, 2, "one"), line(6, 12, 2, "two"), line(7, 13, 2, "7"), line(8, 13, 3, "unobserved"), line(9, 12, 2, "x", period=None)]
+    found = {r.message: tuple(r) for r in jobs.new_in_failure(spark, save(tmp_path, rows, obs)).collect()}
+    assert found.pop("") == ("MATISSE", "1d", 2, "", 2, rows[7]["logged_at"], True, 2)
+    (text, row), = found.items()  # of the record with two texts
+    assert text in ("one", "two") and row == ("MATISSE", "1d", 2, text, 1, rows[5]["logged_at"], False, 2)
+
+
+def test_lines_are_shuffled_once_to_meet_their_observations(spark, tmp_path, monkeypatch):
+    plans, frame = [], type(spark.range(1))
+    kept = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *a: plans.append(df._jdf.queryExecution().executedPlan().toString()) or kept(df, *a))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        jobs.new_in_failure(spark, save(tmp_path, [line(1, 1, 1, "x")]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    plan, = (p for p in plans if "line_id" in p)
+    assert plan.count("Exchange hashpartitioning") == 3  # lines, observations, and what is counted per message
