@@ -65,10 +65,13 @@ def dataset_positions(lines: DataFrame, wanted: Column | None = None) -> DataFra
         *place, (F.sum("_n").over(begins) - F.col("_n")).alias("_before"))
     if wanted is not None:
         starts = starts.join(lines.where(wanted).select(*place).distinct(), place, "left_semi")
-    inside = Window.partitionBy(*place).orderBy(*timeline_order())
-    rows = lines.join(starts, place, "left" if wanted is None else "inner").withColumn(
-        "position", F.col("_before") + F.row_number().over(inside) - 1)
-    return (rows if wanted is None else rows.where(wanted)).drop(*_STRETCH, "_before")
+    number = F.row_number().over(Window.partitionBy(*place).orderBy(*timeline_order()))
+    if wanted is None:  # numbered first, lines are already sorted for the join
+        rows = lines.withColumn("_number", number).join(starts, place, "left")
+    else:
+        rows = lines.join(starts, place).withColumn("_number", number)
+    rows = rows.withColumn("position", F.col("_before") + F.col("_number") - 1)
+    return (rows if wanted is None else rows.where(wanted)).drop(*_STRETCH, "_before", "_number")
 
 
 def build_timeline(lines: DataFrame) -> DataFrame:

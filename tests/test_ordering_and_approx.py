@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from nightlog.operators import approx
+from nightlog.operators import approx, timeline
 from nightlog.operators.ordering import dense_positions
 from nightlog.plans import jobs
 from tests.tables import line, write_lines
@@ -110,3 +110,17 @@ def test_timeline_positions_with_ties_copies_and_missing_times(spark, tmp_path):
     assert [(r.position, r.logtext) for r in got] == list(enumerate(["b", "b", "a", "s", "c", "d", "e", "t"])) + [(0, "other")]
     seen = jobs.trace_viewer(spark, str(tmp_path), "MATISSE", "1d", 2).orderBy("position").collect()
     assert [(r.position, r.logtext) for r in seen] == [(4, "c"), (5, "d")]
+
+
+def test_lines_of_no_dataset_have_no_position(spark, tmp_path):
+    for table, some in (("inst_lines", [line(1, 5, 1, "a"), line(2, 6, 1, "lost", period=None), line(2, 6, 1, "lost", period=None)]),
+                        ("subsys_lines", [line(1, 4, None, "b")]), ("tel_lines", [])):
+        write_lines(str(tmp_path / f"{table}.parquet"), some)
+    got = jobs.build_timeline(spark, str(tmp_path)).collect()
+    assert Counter((r.position, r.logtext) for r in got) == {(0, "b"): 1, (1, "a"): 1, (None, "lost"): 2}
+
+
+def test_timeline_lines_are_sorted_once(spark, small_dir):
+    lines = timeline.build_timeline(read_all_lines(spark, small_dir).hint("merge"))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and plan.count("- Sort [") == 3  # lines, and the stretches twice
