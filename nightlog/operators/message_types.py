@@ -25,8 +25,18 @@ def _hashes(column: str) -> list[Column]:
     return [F.xxhash64(F.lit(k), column).alias(f"hash_{k}") for k in (1, 2)]
 
 
+def _marked() -> Column:
+    """The words of ``logtext``, with ``ANY`` in place of those that hold a digit."""
+    return F.transform(F.array_remove(F.split("logtext", TOKEN_SEPARATORS), ""), lambda w: F.when(w.rlike("[0-9]"), ANY).otherwise(w))
+
+
+def text_forms(texts: DataFrame) -> DataFrame:
+    """``texts`` with their ``form``, to be stored for :func:`text_types`, which needs it twice."""
+    return texts.withColumn("marked", _marked()).withColumn("form", _merged(F.col("marked"))).drop("marked")
+
+
 def text_types(texts: DataFrame, least: int = 5, frequent: int = 1 << 20) -> DataFrame:
-    """``instrument``, ``logtext`` and ``message_type`` of distinct texts.
+    """``instrument``, ``logtext`` and ``message_type`` of distinct texts, which may come with their :func:`text_forms`.
 
     Words that hold a digit are variable. So is a word for which at least ``least`` different
     ones stand between the same other words. The other words of a place are compared by two
@@ -35,8 +45,10 @@ def text_types(texts: DataFrame, least: int = 5, frequent: int = 1 << 20) -> Dat
     texts: those with more than ``frequent`` letters in all are looked up without bringing their texts together.
     """
     checkpoint_root(texts.sparkSession)
-    marked = F.transform(F.array_remove(F.split("logtext", TOKEN_SEPARATORS), ""), lambda w: F.when(w.rlike("[0-9]"), ANY).otherwise(w))
-    forms_of = with_spread_columns(texts, marked=marked).withColumn("form", _merged(F.col("marked"))).drop("marked")
+    if "form" in texts.columns:
+        forms_of = with_spread_columns(texts, hash_1=_hashes("form")[0], hash_2=_hashes("form")[1])
+    else:
+        forms_of = with_spread_columns(texts, marked=_marked()).withColumn("form", _merged(F.col("marked"))).select("*", *_hashes("form"))
     hashes = lambda seed: F.transform("form", lambda w, i: F.xxhash64(F.lit(seed), i, w))
     both = lambda array: F.aggregate(array, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
     forms = forms_of.groupBy("instrument", "form").agg(F.sum(F.length("logtext")).alias("letters")).select(
@@ -53,7 +65,7 @@ def text_types(texts: DataFrame, least: int = 5, frequent: int = 1 << 20) -> Dat
     named = forms.join(places, form, "left").withColumn("places", F.coalesce("places", F.array().cast("array<int>"))).withColumn(
         "free", free).select("instrument", "letters", *_hashes("form"), F.array_join(_merged(F.col("free")), " ").alias("message_type"))
     parts = partitions_for(texts, (forms.agg(F.sum("letters")).first()[0] or 0) // LETTERS_PER_ROW)
-    return look_up(forms_of.select("instrument", "logtext", *_hashes("form")), named, ["instrument", "hash_1", "hash_2"], "message_type",
+    return look_up(forms_of.select("instrument", "logtext", "hash_1", "hash_2"), named, ["instrument", "hash_1", "hash_2"], "message_type",
                    "letters", ["logtext"], parts, frequent).select("instrument", "logtext", "message_type")
 
 

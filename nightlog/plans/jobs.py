@@ -501,7 +501,8 @@ def log_message_types(spark: SparkSession, base: str) -> DataFrame:
     """The kinds of message in the logs; writes the type of every distinct text."""
     run = new_run_dir(spark, "message_types")
     lines = read_all_lines(spark, base)
-    texts = write_table(lines.where(F.col("logtext").isNotNull()).select("instrument", "logtext").distinct(), run + "/texts")
+    texts = lines.where(F.col("logtext").isNotNull()).select("instrument", "logtext").distinct()
+    texts = write_table(message_types.text_forms(texts), run + "/texts")
     types = write_table(message_types.text_types(texts), run + "/types")
     return message_types.message_types(message_types.traces_of_texts(lines, whole=False), types)
 
